@@ -133,6 +133,18 @@ def org_top_k(analytics: DataFrame, k: int = 10) -> DataFrame:
             .select(F.col("year").cast("int"), F.col("rank").cast("int"), "orgNm", "cases"))
 
 
+def approx_distinct_notices_by_org(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Rows and an approximate count of distinct notices per authority, over all raw rows.
+
+    Each group keeps an HLL sketch (``lg_config_k`` = 14: about 0.8% standard
+    error, 16 KB at most per group). The sketch stores exact coupons while a
+    group is small, so small counts come out exact, and partial sketches merge
+    map-side: a dominant authority costs one sketch per task, not a set of ids.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("desertionNo", lg_config_k))
+    return raw.groupBy("orgNm").agg(_count("rows"), est.cast("bigint").alias("distinct_notices"))
+
+
 # ---------------------------------------------------------------- regional charts
 
 def province_counts(analytics: DataFrame) -> DataFrame:

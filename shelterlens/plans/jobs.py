@@ -9,9 +9,16 @@ the refresh that the published dashboards show.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterlens.operators import analytics as A
+from shelterlens.operators import changes as C
+from shelterlens.operators import fetchlog as L
+from shelterlens.operators import history as H
+from shelterlens.operators import paging as P
+from shelterlens.operators import quality as Q
 from shelterlens.operators import reports as R
+from shelterlens.operators import reshape as S
 from shelterlens.sources import tables as T
 
 # Run date of the published dashboard refresh (reports read the month before it).
@@ -134,3 +141,148 @@ def region_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_notice_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each notice's row from its latest load day, with its number of copies."""
     return A.current_versions(T.animal_info(spark, tables_dir))
+
+
+def approx_distinct_notices_by_org(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct notices per authority."""
+    return R.approx_distinct_notices_by_org(T.animal_info(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- chart reshaping
+
+def breed_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species and breed totals of the breed chart."""
+    return S.breed_rollup(breed_stray_vs_registered(spark, tables_dir))
+
+
+def quarter_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year by quarter matrix of the quarterly chart."""
+    return S.quarter_pivot(quarterly_counts(spark, tables_dir))
+
+
+def outcome_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outcome, its ordered series of (authority, count) points."""
+    return S.outcome_series(outcome_by_org(spark, tables_dir))
+
+
+def org_label_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authority labels in order of first appearance in the per-authority report."""
+    return S.first_appearance_order(outcome_by_org(spark, tables_dir))
+
+
+def value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart colour bands for income areas and registered breeds."""
+    return S.value_bands(T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- state history
+
+def status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each notice's latest recorded state."""
+    return H.latest_state(T.animal_status(spark, tables_dir))
+
+
+def notice_state_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per notice, its ordered state events and number of state changes."""
+    return H.state_timeline(T.animal_status(spark, tables_dir))
+
+
+def care_duration_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of stay per outcome."""
+    return H.care_duration_by_outcome(T.animal_status(spark, tables_dir))
+
+
+def approx_stay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile stay per outcome."""
+    return H.approx_stay_quantiles(T.animal_status(spark, tables_dir))
+
+
+# Occupancy report window: the last full month of the state history.
+OCCUPANCY_FROM, OCCUPANCY_TO = "2023-05-01", "2023-05-31"
+
+
+def shelter_occupancy_daily(spark: SparkSession, tables_dir: str, first_day: str = OCCUPANCY_FROM,
+                            last_day: str = OCCUPANCY_TO) -> DataFrame:
+    """Notices in care, closed and other on each day of the window."""
+    return H.daily_occupancy(T.animal_status(spark, tables_dir), first_day, last_day)
+
+
+# ---------------------------------------------------------------- data quality and lookups
+
+def decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw texts the decoders cannot read."""
+    return Q.decode_failures(T.animal_info(spark, tables_dir))
+
+
+def raw_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact duplicate rows of the raw table and the state history."""
+    return Q.raw_duplicate_audit(T.animal_info(spark, tables_dir), T.animal_status(spark, tables_dir))
+
+
+# Day whose state-history entries drive the detail lookup.
+LOOKUP_DAY = "2023-05-31"
+
+
+def notice_lookup(spark: SparkSession, tables_dir: str, day: str = LOOKUP_DAY) -> DataFrame:
+    """Raw rows of the notices whose state was recorded on ``day``."""
+    status = T.animal_status(spark, tables_dir)
+    keys = status.where(F.col("stateUpdateDt") == F.lit(day).cast("date")).select("desertionNo")
+    return Q.lookup_notices(T.animal_info(spark, tables_dir), keys).select(
+        "desertionNo", "created_date", "processState")
+
+
+# ---------------------------------------------------------------- fetch log
+
+def response_health_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every logged API response."""
+    return L.response_health(T.notice_responses(spark, tables_dir))
+
+
+def completeness_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily run, the requested dates that block publishing."""
+    return L.completeness_gate(T.notice_responses(spark, tables_dir))
+
+
+def ingest_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily run, notices fetched per date with a running total."""
+    return L.ingest_run_metrics(T.notice_responses(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- snapshots
+
+def snapshot_change_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed snapshot: rows, ids, new and changed ids versus the previous snapshot."""
+    return C.snapshot_change_metrics(T.notice_snapshots(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- listing
+
+def _listing_docs(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return P.listing_documents(in_care_listing(spark, tables_dir, as_of))
+
+
+def listing_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display labels for every listing row."""
+    return P.listing_labels(in_care_listing(spark, tables_dir))
+
+
+def listing_page_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second page of the dog listing: the ten notices after the tenth."""
+    dogs = _listing_docs(spark, tables_dir).where(F.col("collection") == "dog")
+    return P.page_after(dogs, P.nth_row_key(dogs, 10))
+
+
+def listing_page_backward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Going back from the third page of the dog listing: the ten notices before the 21st."""
+    dogs = _listing_docs(spark, tables_dir).where(F.col("collection") == "dog")
+    return P.page_before(dogs, P.nth_row_key(dogs, 21, exact=False))
+
+
+def listing_page_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last page of each listing collection."""
+    return P.last_pages(_listing_docs(spark, tables_dir))
+
+
+def listing_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and last page index per listing collection."""
+    return P.page_counts(_listing_docs(spark, tables_dir))
