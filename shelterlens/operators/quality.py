@@ -58,8 +58,9 @@ def lookup_notices(raw: DataFrame, keys: DataFrame, key: str = "desertionNo") ->
     return raw.join(keys.select(key), key, "left_semi")
 
 
-def _strict_date(text) -> F.Column:
-    return F.when(text.rlike(YYYYMMDD_RE), F.try_to_date(text, F.lit("yyyyMMdd")))
+def strict_date(text) -> F.Column:
+    """A real calendar day written as 8-digit ``yyyyMMdd``; null otherwise."""
+    return F.when(text.rlike(YYYYMMDD_RE), F.try_to_date(text, "yyyyMMdd"))
 
 
 def parse_id(text) -> F.Column:
@@ -78,7 +79,7 @@ def validate_snapshot_rows(snapshot: DataFrame) -> DataFrame:
     checks = [("desertionNo", parsed_id.isNotNull())]
     for name in DATE_FIELDS:
         c = F.col(name)
-        checks.append((name, c.isNull() | _strict_date(c).isNotNull()))
+        checks.append((name, c.isNull() | strict_date(c).isNotNull()))
     reason = F.lit(None).cast("string")
     for name, ok in reversed(checks):
         reason = F.when(~ok, F.lit(name)).otherwise(reason)
@@ -86,5 +87,5 @@ def validate_snapshot_rows(snapshot: DataFrame) -> DataFrame:
         "snapshot_date", "landed_at", "row_index",
         reason.isNull().alias("valid"), reason.alias("reason"),
         parsed_id.alias("desertion_no"),
-        _strict_date(F.col("happenDt")).alias("happen_dt"),
+        strict_date(F.col("happenDt")).alias("happen_dt"),
     )

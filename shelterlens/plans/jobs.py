@@ -8,6 +8,9 @@ the refresh that the published dashboards show.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ from shelterlens.operators import paging as P
 from shelterlens.operators import quality as Q
 from shelterlens.operators import reports as R
 from shelterlens.operators import reshape as S
+from shelterlens.plans import pipelines as PL
+from shelterlens.schemas import NOTICE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STATUS_SCHEMA
+from shelterlens.session import new_run_dir
+from shelterlens.sinks import files as FS
+from shelterlens.sources import snapshots as SN
 from shelterlens.sources import tables as T
 
 # Run date of the published dashboard refresh (reports read the month before it).
@@ -286,3 +294,100 @@ def listing_page_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and last page index per listing collection."""
     return P.page_counts(_listing_docs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- jobs with write steps
+# These run the flow in a fresh folder under the session's work folder and
+# return what the flow wrote, read back.
+
+# Daily run whose load is reproduced by ``daily_notice_ingest`` (00:05 Seoul on 2023-07-05).
+INGEST_RUN_TS = dt.datetime(2023, 7, 4, 15, 5, tzinfo=dt.timezone.utc)
+# Day of the intraday table.
+INTRADAY_DAY = "20230707"
+# Snapshot day whose changes ``status_history_update`` appends (run day 2023-06-02).
+STATUS_SNAPSHOT_DAY = "2023-06-01"
+# First snapshot day replayed by ``status_history_rebuild``.
+REBUILD_SINCE = "2023-06-01"
+# Older-generation merge: the bulk load day of the target and the snapshot merged into it.
+UPSERT_TARGET_DAY = "2023-03-31"
+UPSERT_SNAPSHOT_DAY = "2023-06-01"
+
+
+def analytics_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the analytics table with the decoded versions and return it."""
+    path = os.path.join(new_run_dir(spark, "analytics_build"), "animal_analytics")
+    return PL.refresh_analytics(spark, T.animal_info(spark, tables_dir), path)
+
+
+def daily_notice_ingest(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = INGEST_RUN_TS) -> DataFrame:
+    """Gate, archive and append one daily run; returns the rows appended to the raw table."""
+    run = new_run_dir(spark, "daily_notice_ingest")
+    raw_root = os.path.join(run, "animal_info")
+    PL.run_daily_ingest(spark, T.notice_responses(spark, tables_dir), T.animal_info(spark, tables_dir), run_ts,
+                        raw_root, os.path.join(run, "snapshots"))
+    return FS.read_partitioned(spark, raw_root, RAW_SCHEMA).select(*RAW_COLUMNS)
+
+
+def intraday_today_refresh(spark: SparkSession, tables_dir: str, day: str = INTRADAY_DAY) -> DataFrame:
+    """Replace the intraday table with the newest good poll of each page; returns the table."""
+    path = os.path.join(new_run_dir(spark, "intraday_today_refresh"), "animal_daily")
+    if not PL.refresh_intraday(spark, T.notice_responses(spark, tables_dir), day, path):
+        return spark.createDataFrame([], NOTICE_SCHEMA)
+    return PL.read_intraday(spark, path)
+
+
+def status_history_update(spark: SparkSession, tables_dir: str, snapshot_day: str = STATUS_SNAPSHOT_DAY) -> DataFrame:
+    """Append one snapshot day's state changes to the history; returns the appended rows."""
+    root = os.path.join(new_run_dir(spark, "status_history_update"), "animal_status")
+    PL.update_status_history(spark, T.animal_status(spark, tables_dir), T.notice_snapshots(spark, tables_dir),
+                             snapshot_day, root)
+    return FS.read_partitioned(spark, root, STATUS_SCHEMA).select("desertionNo", "processState", "stateUpdateDt")
+
+
+def status_history_rebuild(spark: SparkSession, tables_dir: str, since: str = REBUILD_SINCE) -> DataFrame:
+    """Rebuild the history after ``since`` from the snapshots; returns the rebuilt rows."""
+    root = os.path.join(new_run_dir(spark, "status_history_rebuild"), "animal_status")
+    PL.rebuild_status_history(spark, T.animal_status(spark, tables_dir), T.notice_snapshots(spark, tables_dir),
+                              since, root)
+    return FS.read_partitioned(spark, root, STATUS_SCHEMA).select("desertionNo", "processState", "stateUpdateDt")
+
+
+def notice_state_upsert(spark: SparkSession, tables_dir: str, target_day: str = UPSERT_TARGET_DAY,
+                        snapshot_day: str = UPSERT_SNAPSHOT_DAY) -> DataFrame:
+    """Merge a snapshot into the one-row-per-notice table; returns the merged table."""
+    run = new_run_dir(spark, "notice_state_upsert")
+    raw = T.animal_info(spark, tables_dir)
+    target = raw.where(F.col("created_date") == F.lit(target_day).cast("date"))
+    snapshot = SN.read_dated_snapshot(T.notice_snapshots(spark, tables_dir), snapshot_day)
+    merged = PL.upsert_notices(spark, target, snapshot, snapshot_day, os.path.join(run, "animal_info"),
+                               os.path.join(run, "audit"))
+    return merged.select("desertionNo", "processState", "colorCd", "happenDt", "orgNm", "change_type")
+
+
+def snapshot_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed snapshot rows, quarantining bad ones; returns the per-row result."""
+    run = new_run_dir(spark, "snapshot_validation_quarantine")
+    return PL.validate_snapshot(spark, T.notice_snapshots(spark, tables_dir), os.path.join(run, "quarantine"),
+                                os.path.join(run, "typed"))
+
+
+def in_care_listing_publish(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Replace the dog and cat listing collections; returns the published documents."""
+    root = os.path.join(new_run_dir(spark, "in_care_listing_publish"), "collections")
+    raw = T.animal_info(spark, tables_dir)
+    docs = PL.publish_listing(spark, A.build_analytics(raw), raw, as_of, root)
+    return docs.select("collection", "doc_id", "desertionNo", "happen_dt", "popfile", "kindSpcs", "careNm")
+
+
+def chunked_report_export(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Write every report as JSON chunks; returns the chunks of the per-authority outcome report."""
+    root = os.path.join(new_run_dir(spark, "chunked_report_export"), "documents")
+    raw = T.animal_info(spark, tables_dir)
+    analytics = A.build_analytics(raw).persist()
+    try:
+        inputs = PL.report_inputs(spark, raw, analytics, T.iso_kr(spark, tables_dir),
+                                  T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of)
+        PL.export_chunked_reports(spark, inputs, root)
+    finally:
+        analytics.unpersist()
+    return spark.read.parquet(os.path.join(root, "report=outcome_by_org"))
