@@ -28,6 +28,10 @@ from shelterlens.session import new_run_dir
 from shelterlens.sinks import files as FS
 from shelterlens.sources import snapshots as SN
 from shelterlens.sources import tables as T
+from shelterlens.streaming import ingest as ST_INGEST
+from shelterlens.streaming import intraday as ST_INTRADAY
+from shelterlens.streaming import sources as ST_SOURCES
+from shelterlens.streaming import status as ST_STATUS
 
 # Run date of the published dashboard refresh (reports read the month before it).
 REPORT_AS_OF = "2023-06-01"
@@ -391,3 +395,42 @@ def chunked_report_export(spark: SparkSession, tables_dir: str, as_of: str = REP
     finally:
         analytics.unpersist()
     return spark.read.parquet(os.path.join(root, "report=outcome_by_org"))
+
+
+# ---------------------------------------------------------------- streaming jobs
+# Each streams a stored table with ``availableNow`` into a fresh folder and
+# returns the resulting table once all input is processed.
+
+def intraday_today_stream(spark: SparkSession, tables_dir: str, day: str = INTRADAY_DAY) -> DataFrame:
+    """Stream the response log into the intraday table; returns the final table."""
+    run = new_run_dir(spark, "intraday_today_stream")
+    root = os.path.join(run, "animal_daily")
+    query = ST_INTRADAY.start_intraday_stream(ST_SOURCES.stream_table(spark, tables_dir, "notice_responses"), day,
+                                              root, os.path.join(run, "checkpoint"))
+    query.awaitTermination()
+    return ST_INTRADAY.read_intraday_table(spark, root).select(
+        "desertionNo", "happenDt", "kindCd", "processState", "careNm", "orgNm", "noticeSdt", "noticeEdt")
+
+
+def status_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed snapshots into the state history; returns the rows the stream appended."""
+    run = new_run_dir(spark, "status_history_stream")
+    root = os.path.join(run, "animal_status")
+    query = ST_STATUS.start_status_stream(
+        ST_SOURCES.stream_table(spark, tables_dir, "notice_snapshots"), T.animal_status(spark, tables_dir), root,
+        os.path.join(run, "checkpoint"), landed=lambda: T.notice_snapshots(spark, tables_dir))
+    query.awaitTermination()
+    return FS.read_partitioned(spark, root, STATUS_SCHEMA).select("desertionNo", "processState", "stateUpdateDt")
+
+
+def notice_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the response log through the daily load; returns every row the stream appended."""
+    run = new_run_dir(spark, "notice_ingest_stream")
+    raw_root = os.path.join(run, "animal_info")
+    query = ST_INGEST.start_ingest_stream(
+        ST_SOURCES.stream_table(spark, tables_dir, "notice_responses"), T.animal_info(spark, tables_dir),
+        os.path.join(run, "staged_responses"), raw_root, os.path.join(run, "snapshots"),
+        os.path.join(run, "checkpoint"))
+    query.awaitTermination()
+    return FS.read_partitioned(spark, raw_root, RAW_SCHEMA).select(
+        "desertionNo", "happenDt", "processState", "created_date", "orgNm", "kindCd")

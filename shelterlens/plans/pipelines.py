@@ -46,7 +46,7 @@ def ts_literal(ts: dt.datetime):
     return F.timestamp_seconds(F.lit(_utc(ts).timestamp()))
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and drop its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -128,11 +128,11 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, base_raw: DataFr
     report.passed = True
     pages = daily_run_pages(responses, run_ts).where(F.col("usable"))
     report.truncated_pages = pages.where(F.col("truncated")).count()
-    text = _cut(L.flatten_items(pages))
-    typed = _cut(L.type_notices(text, strict=True).withColumn("created_date", F.lit(day)))
+    text = cut_lineage(L.flatten_items(pages))
+    typed = cut_lineage(L.type_notices(text, strict=True).withColumn("created_date", F.lit(day)))
     report.input_rows = typed.count()
     FS.write_snapshot_day(text, archive_root, day)
-    new = _cut(C.append_except(typed.select(*RAW_COLUMNS), raw_table(spark, base_raw, raw_root)))
+    new = cut_lineage(C.append_except(typed.select(*RAW_COLUMNS), raw_table(spark, base_raw, raw_root)))
     report.new_rows = report.appended_rows = new.count()
     FS.append_partitioned(new, raw_root, "created_date")
     return report
@@ -156,7 +156,7 @@ def refresh_intraday(spark: SparkSession, responses: DataFrame, day: str, table_
     """Replace the intraday table; keep it when no good poll exists. Returns whether it was replaced."""
     if intraday_polls(responses, day).isEmpty():
         return False
-    FS.write_table(_cut(intraday_notices(responses, day)), table_path)
+    FS.write_table(cut_lineage(intraday_notices(responses, day)), table_path)
     return True
 
 
@@ -189,9 +189,9 @@ def update_status_history(spark: SparkSession, base_history: DataFrame, snapshot
     states = SN.snapshot_states(snapshots.where(F.col("snapshot_date") == F.lit(day))).select(
         "desertionNo", "processState")
     history = history_table(spark, base_history, history_root)
-    states = _cut(states)
+    states = cut_lineage(states)
     counts = C.change_counts(history, states, as_of).first()
-    changes = _cut(C.status_changes(history, states, as_of))
+    changes = cut_lineage(C.status_changes(history, states, as_of))
     FS.replace_partitions(changes, history_root, "stateUpdateDt", [as_of])
     return StatusReport(as_of, counts["total"], counts["new"], counts["changed"])
 
@@ -204,7 +204,7 @@ def rebuild_status_history(spark: SparkSession, base_history: DataFrame, snapsho
     """
     since = dt.date.fromisoformat(str(since))
     history = history_table(spark, base_history, history_root)
-    appended = _cut(C.rebuild_history(history, SN.snapshot_states(snapshots), since))
+    appended = cut_lineage(C.rebuild_history(history, SN.snapshot_states(snapshots), since))
     days = {r[0] for r in appended.select("stateUpdateDt").distinct().collect()}
     written = FS.read_partitioned(spark, history_root, STATUS_SCHEMA)
     days |= {r[0] for r in written.where(F.col("stateUpdateDt") > F.lit(since))
