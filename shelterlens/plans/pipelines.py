@@ -295,3 +295,37 @@ def publish_report_documents(spark: SparkSession, inputs: K.Inputs, root: str) -
     for report in K.CATALOG:
         doc = W.report_document(report.build(inputs), report.name, report.order())
         doc.write.mode("overwrite").parquet(os.path.join(root, f"report={report.name}"))
+
+
+# ---------------------------------------------------------------- dimension reload
+
+# Dimension tables: landed format, key column and numeric column (None when it has none).
+DIMENSIONS = {
+    "iso_kr": ("csv", "name", None),
+    "animal_register": ("csv", "kindCd", "registerCnt"),
+    "family_income_info": ("json", "location", "income"),
+}
+
+
+def reload_dimensions(spark: SparkSession, landed: dict[str, str], tables_root: str) -> DataFrame:
+    """Replace each dimension table from its landed file; returns (table, key_text, value) per row.
+
+    ``landed`` maps a table name to its file. Every file is parsed and checked
+    before its table is replaced, so a malformed file leaves the old table.
+    """
+    from shelterlens.sources import dimensions as DIM
+
+    frames = []
+    for name, path in landed.items():
+        fmt, key, value = DIMENSIONS[name]
+        df = DIM.load_csv_inferred(spark, path) if fmt == "csv" else DIM.load_ndjson_inferred(spark, path)
+        target = os.path.join(tables_root, name)
+        DIM.replace_dimension(df, target)
+        table = spark.read.parquet(target)
+        val = F.col(value).cast("double") if value else F.lit(None).cast("double")
+        frames.append(table.select(F.lit(name).alias("table"), F.col(key).cast("string").alias("key_text"),
+                                   val.alias("value")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
