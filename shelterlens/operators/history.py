@@ -129,3 +129,47 @@ def daily_occupancy(history: DataFrame, first_day, last_day) -> DataFrame:
     filled = spine.join(moves, "day", "left").na.fill(0, cats)
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.select("day", *[F.sum(c).over(running).cast("bigint").alias(c) for c in cats])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STATUS_LATEST_SQL = """
+SELECT desertionNo, processState, stateUpdateDt FROM (
+  SELECT *, row_number() OVER (PARTITION BY desertionNo
+                               ORDER BY stateUpdateDt DESC, processState DESC NULLS LAST) AS rn
+  FROM animal_status
+) WHERE rn = 1
+"""
+
+CARE_DURATION_BY_OUTCOME_SQL = r"""
+WITH o AS (SELECT desertionNo, min(stateUpdateDt) AS o FROM animal_status
+           WHERE processState = '보호중' GROUP BY 1),
+c AS (SELECT s.desertionNo, s.stateUpdateDt AS d, s.processState, o.o
+      FROM animal_status s JOIN o ON o.desertionNo = s.desertionNo
+      WHERE starts_with(s.processState, '종료(') AND s.stateUpdateDt >= o.o),
+f AS (SELECT *, row_number() OVER (PARTITION BY desertionNo ORDER BY d ASC, processState DESC) AS rn FROM c),
+s AS (SELECT CASE WHEN regexp_matches(processState, '\((.*?)\)')
+                  THEN regexp_extract(processState, '\((.*?)\)', 1) END AS outcome,
+             CAST(d - o AS BIGINT) AS stay
+      FROM f WHERE rn = 1)
+SELECT outcome, count(*) AS notices, avg(stay) AS avg_days,
+       CAST(min(stay) AS INTEGER) AS min_days, CAST(max(stay) AS INTEGER) AS max_days
+FROM s GROUP BY outcome
+"""
+
+SHELTER_OCCUPANCY_DAILY_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day
+              FROM generate_series(DATE '2023-05-01', DATE '2023-05-31', INTERVAL 1 DAY) t(d)),
+l AS (SELECT day, desertionNo, processState,
+             row_number() OVER (PARTITION BY day, desertionNo
+                                ORDER BY stateUpdateDt DESC, processState DESC NULLS LAST) AS rn
+      FROM days JOIN animal_status ON stateUpdateDt <= day),
+k AS (SELECT day, CASE WHEN processState = '보호중' THEN 'in_care'
+                       WHEN starts_with(processState, '종료(') THEN 'closed' ELSE 'other' END AS cat
+      FROM l WHERE rn = 1)
+SELECT days.day,
+       count(k.cat) FILTER (WHERE k.cat = 'in_care') AS in_care,
+       count(k.cat) FILTER (WHERE k.cat = 'closed') AS closed,
+       count(k.cat) FILTER (WHERE k.cat = 'other') AS other
+FROM days LEFT JOIN k ON k.day = days.day GROUP BY days.day
+"""

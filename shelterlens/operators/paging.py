@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlens.functions import decode as D
+from shelterlens.operators.reports import IN_CARE_LISTING_SQL as _LISTING
 
 COLLECTIONS = {D.DOG: "dog", D.CAT: "cat"}
 DOC_PREFIX = "공고번호_"  # document id prefix: "notice number_" + id
@@ -115,3 +116,56 @@ def listing_labels(listing: DataFrame) -> DataFrame:
     color = F.coalesce(F.col("colorCd"), F.lit("기록없음"))  # "no record"
     return listing.select("desertionNo", care.alias("care_label"), age.alias("age_label"),
                           sex.alias("sex_label"), color.alias("color_label"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Recent in-care dog and cat documents for run date 2023-06-01, numbered over the
+# whole collection (fine for a reference, not for the job itself).
+_DOCS = f"""
+WITH l AS ({_LISTING}),
+n AS (SELECT CASE kindCd WHEN '개' THEN 'dog' ELSE 'cat' END AS collection, *,
+             row_number() OVER (PARTITION BY kindCd, desertionNo
+                                ORDER BY happenDt DESC NULLS LAST, popfile DESC NULLS LAST,
+                                         kindSpcs DESC NULLS LAST, careNm DESC NULLS LAST) AS rn FROM l),
+docs AS (SELECT collection, '공고번호_' || CAST(desertionNo AS VARCHAR) AS doc_id, desertionNo, happenDt,
+                strftime(happenDt, '%Y-%m-%d') AS happen_dt, popfile, kindSpcs, careNm
+         FROM n WHERE rn = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY collection ORDER BY happenDt DESC, desertionNo DESC) AS rk,
+                  count(*) OVER (PARTITION BY collection) AS total FROM docs)
+"""
+
+IN_CARE_LISTING_PUBLISH_SQL = _DOCS + """
+SELECT collection, doc_id, desertionNo, happen_dt, popfile, kindSpcs, careNm FROM docs
+"""
+
+LISTING_PAGE_FORWARD_SQL = _DOCS + """
+SELECT CAST(rk - 10 AS INTEGER) AS position, desertionNo, happenDt FROM ranked
+WHERE collection = 'dog' AND rk BETWEEN 11 AND 20
+"""
+
+LISTING_PAGE_BACKWARD_SQL = _DOCS + """
+, c AS (SELECT least(21, max(total)) AS cur FROM ranked WHERE collection = 'dog')
+SELECT CAST(rk - greatest(cur - 10, 1) + 1 AS INTEGER) AS position, desertionNo, happenDt
+FROM ranked, c WHERE collection = 'dog' AND rk >= cur - 10 AND rk < cur
+"""
+
+LISTING_PAGE_LAST_SQL = _DOCS + """
+SELECT collection, CAST(rk AS BIGINT) AS rank, desertionNo, happenDt FROM ranked
+WHERE rk >= 10 * ((total - 1) // 10) + 1
+"""
+
+LISTING_PAGE_COUNT_SQL = _DOCS + """
+, names AS (SELECT 'dog' AS collection UNION ALL SELECT 'cat')
+SELECT names.collection, count(docs.doc_id) AS total,
+       CASE WHEN count(docs.doc_id) > 0 THEN CAST((count(docs.doc_id) - 1) // 10 AS BIGINT) END AS last_page
+FROM names LEFT JOIN docs ON docs.collection = names.collection GROUP BY names.collection
+"""
+
+LISTING_LABELS_SQL = f"""
+WITH l AS ({_LISTING})
+SELECT desertionNo, careNm || ' ( ' || careAddr || ' )' AS care_label,
+       CAST(age AS VARCHAR) || '살 / ' || weight AS age_label,
+       CASE WHEN sexCd = 'F' THEN '암컷' ELSE '수컷' END AS sex_label,
+       coalesce(colorCd, '기록없음') AS color_label
+FROM l
+"""

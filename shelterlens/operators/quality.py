@@ -89,3 +89,61 @@ def validate_snapshot_rows(snapshot: DataFrame) -> DataFrame:
         parsed_id.alias("desertion_no"),
         strict_date(F.col("happenDt")).alias("happen_dt"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DECODE_FAILURES_SQL = r"""
+WITH b AS (
+  SELECT *, substr(CASE length(p) WHEN 1 THEN '200' || p WHEN 2 THEN '20' || p ELSE p END, 1, 4) AS birth
+  FROM (SELECT *, CASE WHEN regexp_matches(age, '(.*)\(') THEN regexp_extract(age, '(.*)\(', 1) END AS p
+        FROM animal_info)),
+f AS (
+  SELECT 'kindCd' AS field, kindCd AS raw_value, desertionNo FROM animal_info
+  WHERE kindCd IS NOT NULL AND NOT regexp_matches(kindCd, '\[(.*?)\]')
+  UNION ALL
+  SELECT 'age', age, desertionNo FROM b
+  WHERE age IS NOT NULL AND NOT contains(age, '(60일미만)') AND TRY_CAST(birth AS BIGINT) IS NULL
+  UNION ALL
+  SELECT 'processState', processState, desertionNo FROM animal_info
+  WHERE processState IS NOT NULL AND processState <> '보호중' AND NOT contains(processState, '('))
+SELECT field, raw_value, count(*) AS rows, count(DISTINCT desertionNo) AS notices FROM f GROUP BY 1, 2
+"""
+
+_RAW_COLS = ("desertionNo, filename, happenDt, happenPlace, kindCd, colorCd, age, weight, noticeNo, noticeSdt, "
+             "noticeEdt, popfile, processState, sexCd, neuterYn, specialMark, careNm, careTel, careAddr, orgNm, "
+             "chargeNm, officetel, noticeComment, created_date")
+
+RAW_DUPLICATE_AUDIT_SQL = f"""
+SELECT 'animal_info' AS source, desertionNo, created_date AS day, processState, count(*) AS copies
+FROM animal_info GROUP BY {_RAW_COLS} HAVING count(*) > 1
+UNION ALL
+SELECT 'animal_status', desertionNo, stateUpdateDt, processState, count(*)
+FROM animal_status GROUP BY desertionNo, processState, stateUpdateDt HAVING count(*) > 1
+"""
+
+NOTICE_LOOKUP_SQL = """
+SELECT desertionNo, created_date, processState FROM animal_info
+WHERE desertionNo IN (SELECT desertionNo FROM animal_status WHERE stateUpdateDt = DATE '2023-05-31')
+"""
+
+_ID_OK = "coalesce(regexp_full_match(desertionNo, '[0-9]+') AND TRY_CAST(desertionNo AS BIGINT) IS NOT NULL, false)"
+
+
+def _date_ok(c: str) -> str:
+    return (f"({c} IS NULL OR coalesce(regexp_full_match({c}, '[0-9]{{8}}') "
+            f"AND try_strptime({c}, '%Y%m%d') IS NOT NULL, false))")
+
+
+SNAPSHOT_VALIDATION_QUARANTINE_SQL = f"""
+SELECT snapshot_date, landed_at, row_index, reason IS NULL AS valid, reason,
+       CASE WHEN {_ID_OK} THEN TRY_CAST(desertionNo AS BIGINT) END AS desertion_no,
+       CASE WHEN regexp_full_match(happenDt, '[0-9]{{8}}')
+            THEN CAST(try_strptime(happenDt, '%Y%m%d') AS DATE) END AS happen_dt
+FROM (
+  SELECT *, CASE WHEN NOT {_ID_OK} THEN 'desertionNo'
+                 WHEN NOT {_date_ok('happenDt')} THEN 'happenDt'
+                 WHEN NOT {_date_ok('noticeSdt')} THEN 'noticeSdt'
+                 WHEN NOT {_date_ok('noticeEdt')} THEN 'noticeEdt' END AS reason
+  FROM notice_snapshots)
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelterlens.operators import reports as _R
 from shelterlens.operators.reports import income_by_location
 
 # Chart colour bands. Income: the first upper bound the average falls below
@@ -89,3 +90,44 @@ def value_bands(income: DataFrame, register: DataFrame) -> DataFrame:
                       F.concat(F.col("kindCd"), F.lit(" "), F.col("kindSpcs")).alias("label"),
                       F.col("v").cast("double").alias("value"), band.cast("int").alias("band"))
     return inc.unionByName(regs)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BREED_ROLLUP_SQL = f"""
+WITH b AS ({_R.BREED_STRAY_VS_REGISTERED_SQL})
+SELECT kindCd, kindSpcs, 'breed' AS level, staryCnt, registerCnt FROM b
+UNION ALL
+SELECT kindCd, NULL, 'species', CAST(sum(staryCnt) AS BIGINT), CAST(sum(registerCnt) AS BIGINT) FROM b GROUP BY kindCd
+"""
+
+QUARTER_PIVOT_SQL = f"""
+WITH q AS ({_R.QUARTERLY_COUNTS_SQL})
+SELECT year,
+       CAST(coalesce(sum(count) FILTER (WHERE quarter = '1'), 0) AS BIGINT) AS q1,
+       CAST(coalesce(sum(count) FILTER (WHERE quarter = '2'), 0) AS BIGINT) AS q2,
+       CAST(coalesce(sum(count) FILTER (WHERE quarter = '3'), 0) AS BIGINT) AS q3,
+       CAST(coalesce(sum(count) FILTER (WHERE quarter = '4'), 0) AS BIGINT) AS q4
+FROM q WHERE year IS NOT NULL GROUP BY year
+"""
+
+ORG_LABEL_ORDER_SQL = f"""
+WITH r AS ({_R.OUTCOME_BY_ORG_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY count DESC, orgNm ASC NULLS FIRST, endState ASC NULLS FIRST) AS rk FROM r)
+SELECT orgNm, CAST(row_number() OVER (ORDER BY min(rk)) AS INTEGER) AS position FROM o GROUP BY orgNm
+"""
+
+VALUE_BANDS_SQL = """
+SELECT 'income' AS kind, location AS label, a AS value,
+       CAST(CASE WHEN a < 400 THEN 7 WHEN a < 900 THEN 6 WHEN a < 1200 THEN 5 WHEN a < 1500 THEN 4
+                 WHEN a < 2000 THEN 3 WHEN a < 4000 THEN 2 WHEN a < 6000 THEN 1 ELSE 0 END AS INTEGER) AS band
+FROM (SELECT location, avg(income) AS a FROM family_income_info WHERE income IS NOT NULL GROUP BY location)
+UNION ALL
+SELECT 'register', kindCd || ' ' || kindSpcs, CAST(v AS DOUBLE),
+       CAST(CASE WHEN kindCd = '개' THEN
+                 CASE WHEN v > 20000 THEN 6 WHEN v > 10000 THEN 5 WHEN v > 5000 THEN 4 WHEN v > 1000 THEN 3
+                      WHEN v > 400 THEN 2 WHEN v > 200 THEN 1 ELSE 0 END
+            ELSE CASE WHEN v > 500 THEN 0 WHEN v > 300 THEN 1 WHEN v > 200 THEN 2 WHEN v > 50 THEN 3 ELSE 4 END
+            END AS INTEGER)
+FROM (SELECT kindCd, kindSpcs, sum(registerCnt) AS v FROM animal_register GROUP BY 1, 2)
+"""
