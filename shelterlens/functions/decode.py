@@ -24,14 +24,32 @@ KIND_BREED_RE = r"\] (.*)"       # breed: everything after the first '] '
 BEFORE_LAST_PAREN_RE = r"(.*)\("  # text before the last '('
 FIRST_PAREN_RE = r"\((.*?)\)"    # text between the first '(' and the next ')'
 
+# The same rules with the delimiters inside the group: a match is then never
+# empty, so one regexp_extract tells "no match" ('') from an empty capture, and
+# the delimiters are cut off afterwards (characters kept before, after).
+_DELIMITED = {
+    KIND_SPECIES_RE: (r"(\[.*?\])", 1, 1),
+    KIND_BREED_RE: (r"(\] .*)", 2, 0),
+    BEFORE_LAST_PAREN_RE: (r"(.*\()", 0, 1),
+    FIRST_PAREN_RE: (r"(\(.*?\))", 1, 1),
+}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def rx(c: Column | str, pattern: str) -> Column:
-    """First group of ``pattern`` in ``c``; null when it does not match."""
+    """First group of ``pattern`` in ``c``; null when it does not match.
+
+    The decoding patterns run as a single ``regexp_extract`` each (see
+    ``_DELIMITED``); any other pattern is matched with ``rlike`` first.
+    """
     c = _col(c)
+    if pattern in _DELIMITED:
+        wrapped, head, tail = _DELIMITED[pattern]
+        m = F.regexp_extract(c, wrapped, 1)
+        return F.when(m != "", F.substring(m, head + 1, F.length(m) - head - tail))
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
 
 
@@ -45,17 +63,33 @@ def kind_breed(kind: Column | str) -> Column:
     return rx(kind, KIND_BREED_RE)
 
 
+def age_prefix(age: Column | str) -> Column:
+    """Raw age text before its last '(' (null without one)."""
+    return rx(age, BEFORE_LAST_PAREN_RE)
+
+
+def widen_birth(p: Column) -> Column:
+    """Birth-year text from the age prefix: ``200``/``20`` in front of 1/2 characters, first four kept."""
+    widened = (F.when(F.length(p) == 1, F.concat(F.lit("200"), p))
+               .when(F.length(p) == 2, F.concat(F.lit("20"), p))
+               .otherwise(p))
+    return F.substring(widened, 1, 4)
+
+
 def birth_year(age: Column | str) -> Column:
     """Birth-year text: the text before the last '(' widened to four characters.
 
     One character gets ``200`` in front, two get ``20``; then the first four
     characters are kept. ``2023(60일미만)(년생)`` -> ``2023``, ``9(년생)`` -> ``2009``.
     """
-    p = rx(age, BEFORE_LAST_PAREN_RE)
-    widened = (F.when(F.length(p) == 1, F.concat(F.lit("200"), p))
-               .when(F.length(p) == 2, F.concat(F.lit("20"), p))
-               .otherwise(p))
-    return F.substring(widened, 1, 4)
+    return widen_birth(age_prefix(age))
+
+
+def age_from_birth(age: Column | str, notice_start: Column | str, birth: Column | str) -> Column:
+    """Counting age from an already decoded birth-year text (see ``counting_age``)."""
+    age = _col(age)
+    return (F.when(age.contains(UNDER_60_DAYS_TAG), F.lit(0).cast("bigint"))
+            .otherwise(F.year(_col(notice_start)).cast("bigint") - _col(birth).try_cast("bigint") + 1))
 
 
 def counting_age(age: Column | str, notice_start: Column | str) -> Column:
@@ -63,10 +97,7 @@ def counting_age(age: Column | str, notice_start: Column | str) -> Column:
 
     Null when the birth year is not an integer. Implausible ages are kept.
     """
-    age = _col(age)
-    birth_num = birth_year(age).try_cast("bigint")
-    return (F.when(age.contains(UNDER_60_DAYS_TAG), F.lit(0).cast("bigint"))
-            .otherwise(F.year(_col(notice_start)).cast("bigint") - birth_num + 1))
+    return age_from_birth(age, notice_start, birth_year(age))
 
 
 def under_60_days(age: Column | str) -> Column:

@@ -12,23 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelterlens.functions import decode as D
-from shelterlens.schemas import ANALYTICS_COLUMNS
+from shelterlens.schemas import ANALYTICS_COLUMNS, NOTICE_FIELDS
+
+
+# Raw columns the decoded table is computed from (the photo URLs, the shelter
+# phone and the load day are not part of a version).
+DECODE_INPUT = [c for c in NOTICE_FIELDS if c not in ("filename", "popfile", "careTel")]
 
 
 def decode_notices(raw: DataFrame) -> DataFrame:
     """Project raw notice rows onto the 24 decoded analytics columns.
 
     Every decoder reads the raw column, even where the output reuses its name
-    (``kindCd``, ``age``, ``processState``).
+    (``kindCd``, ``age``, ``processState``). The birth year is decoded once in
+    its own projection and reused by ``birth`` and ``age``.
     """
-    return raw.select(
-        F.col("desertionNo").cast("bigint").alias("desertionNo"),
-        "happenDt", "happenPlace",
+    staged = raw.select(*DECODE_INPUT, D.birth_year("age").alias("__birth"))
+    return staged.select(
+        "desertionNo", "happenDt", "happenPlace",
         D.kind_species("kindCd").alias("kindCd"),
         D.kind_breed("kindCd").alias("kindSpcs"),
         "colorCd",
-        D.birth_year("age").alias("birth"),
-        D.counting_age("age", "noticeSdt").alias("age"),
+        F.col("__birth").alias("birth"),
+        D.age_from_birth("age", "noticeSdt", "__birth").alias("age"),
         D.under_60_days("age").alias("lt60Day"),
         "weight", "noticeNo", "noticeSdt", "noticeEdt",
         D.state_label("processState").alias("processState"),
@@ -42,10 +48,15 @@ def decode_notices(raw: DataFrame) -> DataFrame:
 def build_analytics(raw: DataFrame) -> DataFrame:
     """Distinct decoded notice versions (nulls compare equal).
 
-    Planned as a partial + final hash aggregate on all 24 columns, so repeated
-    load-day copies collapse map-side before the shuffle.
+    The raw rows are hash-partitioned by notice id once. Within each partition
+    the repeated load-day copies are made distinct first, so only distinct raw
+    rows are decoded (the daily reload repeats each notice about 30 times),
+    and the decoded rows are made distinct again. Rows that decode alike share
+    their id, so both distinct steps reuse the one id partitioning and the
+    plan has a single shuffle. No id's copies are ever collected together.
     """
-    return decode_notices(raw).distinct().select(*ANALYTICS_COLUMNS)
+    distinct_raw = raw.select(*DECODE_INPUT).repartition("desertionNo").distinct()
+    return decode_notices(distinct_raw).distinct().select(*ANALYTICS_COLUMNS)
 
 
 def closed_versions(analytics: DataFrame, species: str | None = None) -> DataFrame:
