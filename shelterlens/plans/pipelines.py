@@ -67,7 +67,8 @@ def daily_run_pages(responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
     run = responses.where((F.col("run_kind") == "daily") & (F.col("run_ts") == ts_literal(run_ts)))
     requested = L.requested_dates(F.lit(run_day(run_ts)))
     run = run.where(F.array_contains(requested, F.col("request_date")))
-    return L.latest_per_page(L.classify_responses(run), ["run_ts", "request_date"], ["polled_at"])
+    keys = ["run_ts", "request_date"]
+    return L.latest_per_page(L.classify_responses(L.by_request(run, keys)), keys, ["polled_at"])
 
 
 def daily_gate(responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -143,8 +144,8 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, base_raw: DataFr
 def intraday_polls(responses: DataFrame, day: str) -> DataFrame:
     """Per page, the good intraday poll for ``day`` with the latest run (then poll time, id)."""
     polls = responses.where((F.col("run_kind") == "intraday") & (F.col("request_date") == day))
-    good = L.classify_responses(polls).where(F.col("good_intraday"))
-    return L.latest_per_page(good, ["request_date"], ["run_ts", "polled_at"])
+    classified = L.classify_responses(L.by_request(polls, ["page_no"]))
+    return L.latest_per_page(classified, ["request_date"], ["run_ts", "polled_at"], only="good_intraday")
 
 
 def intraday_notices(responses: DataFrame, day: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelterlens.operators import fetchlog as L
 from shelterlens.plans import pipelines as PL
 
 
@@ -23,8 +24,13 @@ def apply_responses(batch: DataFrame, batch_id: int, base_raw: DataFrame, stage_
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(os.path.join(stage_root, f"batch={batch_id}"))
     staged = spark.read.schema(batch.schema).parquet(stage_root)
-    runs = sorted(r[0] for r in batch.where(F.col("run_kind") == "daily").select("run_ts").distinct().collect())
-    return [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root) for run_ts in runs]
+    touched = batch.where(F.col("run_kind") == "daily").select("run_ts").distinct()
+    runs = sorted(r[0] for r in touched.collect())
+    # one job gates every touched run; only runs that pass are applied, in run order
+    blocked = {r[0] for r in L.completeness_gate(staged.join(touched, "run_ts", "left_semi"))
+               .select("run_ts").distinct().collect()}
+    return [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root)
+            for run_ts in runs if run_ts not in blocked]
 
 
 def start_ingest_stream(response_stream: DataFrame, base_raw: DataFrame, stage_root: str, raw_root: str,
