@@ -30,6 +30,7 @@ from shelterlens.sources import snapshots as SN
 from shelterlens.sources import tables as T
 from shelterlens.streaming import ingest as ST_INGEST
 from shelterlens.streaming import intraday as ST_INTRADAY
+from shelterlens.streaming import reports as ST_REPORTS
 from shelterlens.streaming import sources as ST_SOURCES
 from shelterlens.streaming import status as ST_STATUS
 
@@ -434,3 +435,34 @@ def notice_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     return FS.read_partitioned(spark, raw_root, RAW_SCHEMA).select(
         "desertionNo", "happenDt", "processState", "created_date", "orgNm", "kindCd")
+
+
+# ---------------------------------------------------------------- report documents
+
+def _report_inputs(spark: SparkSession, tables_dir: str, analytics: DataFrame, as_of: str):
+    return PL.report_inputs(spark, T.animal_info(spark, tables_dir), analytics, T.iso_kr(spark, tables_dir),
+                            T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of)
+
+
+def report_documents(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Publish every catalog report as one ordered JSON document; returns (doc_id, body) per report."""
+    root = os.path.join(new_run_dir(spark, "report_documents"), "documents")
+    analytics = _versions(spark, tables_dir).persist()
+    try:
+        PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, analytics, as_of), root)
+    finally:
+        analytics.unpersist()
+    return spark.read.parquet(root).select("doc_id", "body")
+
+
+def report_refresh_stream(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Stream the raw table; each arrival republishes every report document. Returns the documents."""
+    run = new_run_dir(spark, "report_refresh_stream")
+    root = os.path.join(run, "documents")
+    inputs = ST_REPORTS.full_inputs(T.animal_info(spark, tables_dir), T.iso_kr(spark, tables_dir),
+                                    T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir),
+                                    as_of)
+    query = ST_REPORTS.start_report_refresh(ST_SOURCES.stream_table(spark, tables_dir, "animal_info"), inputs,
+                                            root, os.path.join(run, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(root).select("doc_id", "body")

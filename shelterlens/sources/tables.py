@@ -46,3 +46,21 @@ def family_income_info(spark: SparkSession, root: str) -> DataFrame:
 
 def animal_register(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "animal_register")
+
+
+TABLES = ["animal_info", "animal_status", "notice_snapshots", "notice_responses", "iso_kr",
+          "family_income_info", "animal_register"]
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register each stored table as a temporary view of the same name, for ``spark.sql``.
+
+    Ad-hoc SQL over the views runs through the same optimizer as the jobs.
+    Tables missing from ``root`` are skipped; returns the registered names.
+    """
+    registered = []
+    for name in names or TABLES:
+        if os.path.exists(table_path(root, name).replace("file:", "")) or "://" in root:
+            read_table(spark, root, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
