@@ -48,14 +48,15 @@ def decode_notices(raw: DataFrame) -> DataFrame:
 def build_analytics(raw: DataFrame) -> DataFrame:
     """Distinct decoded notice versions (nulls compare equal).
 
-    The raw rows are hash-partitioned by notice id once. Within each partition
-    the repeated load-day copies are made distinct first, so only distinct raw
-    rows are decoded (the daily reload repeats each notice about 30 times),
-    and the decoded rows are made distinct again. Rows that decode alike share
-    their id, so both distinct steps reuse the one id partitioning and the
-    plan has a single shuffle. No id's copies are ever collected together.
+    The repeated load-day copies are made distinct first (partial aggregation
+    map-side, then a shuffle by all raw columns), so only distinct raw rows are
+    decoded: the daily reload repeats each notice about 30 times. The decoded
+    rows are made distinct again, a second, small shuffle (two raw texts can
+    decode alike, e.g. ``21(년생)`` and ``2021(년생)``). Hashing on every
+    column spreads even a notice or authority holding a large share of the
+    rows over all tasks; only exact copies meet, and those combine map-side.
     """
-    distinct_raw = raw.select(*DECODE_INPUT).repartition("desertionNo").distinct()
+    distinct_raw = raw.select(*DECODE_INPUT).distinct()
     return decode_notices(distinct_raw).distinct().select(*ANALYTICS_COLUMNS)
 
 

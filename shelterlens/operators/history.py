@@ -47,26 +47,27 @@ def stays(history: DataFrame) -> DataFrame:
 
     ``o`` is the earliest day with state exactly in care; ``c`` the earliest day
     on or after ``o`` with a closed state, whose outcome is taken from the
-    greatest closed state of that day. Ids without ``o`` or ``c`` drop out. One
-    shuffle by id: the window computing ``o`` and the following aggregate share
-    the same partitioning.
+    greatest closed state of that day. Ids without ``o`` or ``c`` drop out.
+    Rows are first combined per (id, day) with partial aggregation, so repeated
+    rows collapse map-side and each id's window holds at most one row per day.
     """
+    per_day = history.groupBy("desertionNo", "stateUpdateDt").agg(
+        F.max(F.col("processState") == D.IN_CARE).alias("opened"),
+        F.max(F.when(D.is_closed_state("processState"), F.col("processState"))).alias("closed"))
     by_id = Window.partitionBy("desertionNo")
-    opened = F.min(F.when(F.col("processState") == D.IN_CARE, F.col("stateUpdateDt"))).over(by_id)
-    closings = (history.withColumn("o", opened)
-                .where(F.col("o").isNotNull() & D.is_closed_state("processState")
+    first_open = F.min(F.when(F.col("opened"), F.col("stateUpdateDt"))).over(by_id)
+    closings = (per_day.withColumn("o", first_open)
+                .where(F.col("o").isNotNull() & F.col("closed").isNotNull()
                        & (F.col("stateUpdateDt") >= F.col("o"))))
-    # earliest closing day first, then the greatest state of that day
-    first_close = F.max(F.struct((-F.unix_date("stateUpdateDt")).alias("neg_day"),
-                                 F.col("processState").alias("state"), F.col("o").alias("o")))
+    first_close = F.min(F.struct(F.col("stateUpdateDt").alias("day"), F.col("closed").alias("state"),
+                                 F.col("o").alias("o")))
     per_id = closings.groupBy("desertionNo").agg(first_close.alias("b"))
-    close_day = F.date_from_unix_date(-F.col("b.neg_day"))
     return per_id.select(
         "desertionNo",
         F.col("b.o").alias("in_care_day"),
-        close_day.alias("close_day"),
+        F.col("b.day").alias("close_day"),
         D.end_state(F.col("b.state")).alias("outcome"),
-        F.datediff(close_day, F.col("b.o")).alias("stay"),
+        F.datediff(F.col("b.day"), F.col("b.o")).alias("stay"),
     )
 
 

@@ -40,8 +40,19 @@ def decode_failures(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, source: str, day: str) -> DataFrame:
-    """Rows that occur more than once (all columns equal, nulls equal), with their copy count."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows that occur more than once (all columns equal, nulls equal), with their copy count.
+
+    First pass: count rows per (64-bit hash of the whole row, id), shuffling
+    16 bytes per row instead of the row. Only rows of (hash, id) groups seen
+    more than once can be copies; those alone are grouped exactly on every
+    column, so a hash collision never produces a wrong answer.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__h")
+    hashed = df.select("*", row_hash)
+    candidates = (hashed.groupBy("__h", "desertionNo").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > 1).select("__h", "desertionNo"))
+    suspects = hashed.join(candidates, ["__h", "desertionNo"], "left_semi").drop("__h")
+    return (suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(F.lit(source).alias("source"), "desertionNo", F.col(day).alias("day"),
                     "processState", "copies"))

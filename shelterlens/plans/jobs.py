@@ -388,13 +388,10 @@ def chunked_report_export(spark: SparkSession, tables_dir: str, as_of: str = REP
     """Write every report as JSON chunks; returns the chunks of the per-authority outcome report."""
     root = os.path.join(new_run_dir(spark, "chunked_report_export"), "documents")
     raw = T.animal_info(spark, tables_dir)
-    analytics = A.build_analytics(raw).persist()
-    try:
-        inputs = PL.report_inputs(spark, raw, analytics, T.iso_kr(spark, tables_dir),
-                                  T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of)
-        PL.export_chunked_reports(spark, inputs, root)
-    finally:
-        analytics.unpersist()
+    analytics = PL.cut_lineage(A.build_analytics(raw))
+    inputs = PL.report_inputs(spark, raw, analytics, T.iso_kr(spark, tables_dir),
+                              T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of)
+    PL.export_chunked_reports(spark, inputs, root)
     return spark.read.parquet(os.path.join(root, "report=outcome_by_org"))
 
 
@@ -447,11 +444,8 @@ def _report_inputs(spark: SparkSession, tables_dir: str, analytics: DataFrame, a
 def report_documents(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Publish every catalog report as one ordered JSON document; returns (doc_id, body) per report."""
     root = os.path.join(new_run_dir(spark, "report_documents"), "documents")
-    analytics = _versions(spark, tables_dir).persist()
-    try:
-        PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, analytics, as_of), root)
-    finally:
-        analytics.unpersist()
+    analytics = PL.cut_lineage(_versions(spark, tables_dir))
+    PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, analytics, as_of), root)
     return spark.read.parquet(root).select("doc_id", "body")
 
 

@@ -284,18 +284,29 @@ def report_inputs(spark: SparkSession, raw: DataFrame, analytics: DataFrame, iso
     return K.Inputs(raw=raw, analytics=analytics, iso=iso, income=income, register=register, as_of=as_of)
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def export_chunked_reports(spark: SparkSession, inputs: K.Inputs, root: str, target_bytes: int = 20000) -> None:
-    """Write every catalog report as numbered JSON chunks under ``root/report=<name>``."""
-    for report in K.CATALOG:
-        chunks = W.chunked_documents(report.build(inputs), report.name, report.order(), target_bytes)
-        chunks.write.mode("overwrite").parquet(os.path.join(root, f"report={report.name}"))
+    """Replace ``root`` with every catalog report as numbered JSON chunks, under ``report=<name>``.
+
+    All reports are planned as one union and written by one job, so the
+    (persisted) analytics input is shared and no report waits on another.
+    """
+    chunks = [W.chunked_documents(r.build(inputs), r.name, r.order(), target_bytes)
+              .withColumn("report", F.lit(r.name)) for r in K.CATALOG]
+    _union_all(chunks).write.mode("overwrite").partitionBy("report").parquet(root)
 
 
 def publish_report_documents(spark: SparkSession, inputs: K.Inputs, root: str) -> None:
-    """Write every catalog report as one ``{"data": [...]}`` document under ``root/report=<name>``."""
-    for report in K.CATALOG:
-        doc = W.report_document(report.build(inputs), report.name, report.order())
-        doc.write.mode("overwrite").parquet(os.path.join(root, f"report={report.name}"))
+    """Replace ``root`` with every catalog report as one ``{"data": [...]}`` document (one job)."""
+    docs = [W.report_document(r.build(inputs), r.name, r.order()).withColumn("report", F.lit(r.name))
+            for r in K.CATALOG]
+    _union_all(docs).write.mode("overwrite").partitionBy("report").parquet(root)
 
 
 # ---------------------------------------------------------------- dimension reload

@@ -21,13 +21,10 @@ def republish(inputs: Callable[[DataFrame], K.Inputs], root: str, batch: DataFra
     if batch.isEmpty():
         return
     tables = inputs(batch)
-    analytics = tables.analytics.persist()
-    try:
-        PL.publish_report_documents(batch.sparkSession, K.Inputs(
-            raw=tables.raw, analytics=analytics, iso=tables.iso, income=tables.income,
-            register=tables.register, as_of=tables.as_of), root)
-    finally:
-        analytics.unpersist()
+    analytics = PL.cut_lineage(tables.analytics)
+    PL.publish_report_documents(batch.sparkSession, K.Inputs(
+        raw=tables.raw, analytics=analytics, iso=tables.iso, income=tables.income,
+        register=tables.register, as_of=tables.as_of), root)
 
 
 def start_report_refresh(raw_stream: DataFrame, inputs: Callable[[DataFrame], K.Inputs], root: str,
