@@ -85,12 +85,12 @@ def quarterly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart 08, newer form: versions per province name."""
+    """Chart 08: versions per province name (first word of the authority)."""
     return R.province_counts(_versions(spark, tables_dir))
 
 
 def region_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart 08, older form: versions per province code."""
+    """Chart 08 by code: versions per province code, unmatched authorities as one null group."""
     return R.region_code_counts(_versions(spark, tables_dir), T.iso_kr(spark, tables_dir))
 
 
@@ -313,7 +313,7 @@ INTRADAY_DAY = "20230707"
 STATUS_SNAPSHOT_DAY = "2023-06-01"
 # First snapshot day replayed by ``status_history_rebuild``.
 REBUILD_SINCE = "2023-06-01"
-# Older-generation merge: the bulk load day of the target and the snapshot merged into it.
+# One-row-per-notice merge: the bulk load day of the target and the snapshot merged into it.
 UPSERT_TARGET_DAY = "2023-03-31"
 UPSERT_SNAPSHOT_DAY = "2023-06-01"
 

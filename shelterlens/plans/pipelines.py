@@ -214,7 +214,7 @@ def rebuild_status_history(spark: SparkSession, base_history: DataFrame, snapsho
     return sorted(days)
 
 
-# ---------------------------------------------------------------- merge (older generation)
+# ---------------------------------------------------------------- one-row-per-notice merge
 
 def upsert_notices(spark: SparkSession, target: DataFrame, snapshot_text: DataFrame, snapshot_day,
                    out_path: str, audit_root: str) -> DataFrame:
@@ -295,7 +295,7 @@ def export_chunked_reports(spark: SparkSession, inputs: K.Inputs, root: str, tar
     """Replace ``root`` with every catalog report as numbered JSON chunks, under ``report=<name>``.
 
     All reports are planned as one union and written by one job, so the
-    (persisted) analytics input is shared and no report waits on another.
+    (checkpointed) analytics input is shared and no report waits on another.
     """
     chunks = [W.chunked_documents(r.build(inputs), r.name, r.order(), target_bytes)
               .withColumn("report", F.lit(r.name)) for r in K.CATALOG]
