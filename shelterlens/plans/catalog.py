@@ -1,7 +1,7 @@
 """The catalog of published reports: name, how to compute it, and its display order.
 
 Adding a report is adding an entry. Publishers run every entry over one
-checkpointed analytics DataFrame, so the raw table is decoded once per refresh.
+materialized analytics table, so the raw table is decoded once per refresh.
 """
 
 from __future__ import annotations

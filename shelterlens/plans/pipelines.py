@@ -52,6 +52,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and read it back (lineage cut).
+
+    Preferred over ``checkpoint()`` for wide tables that many later queries
+    read: the copy is columnar and compressed, and each reader scans only the
+    columns it uses.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- analytics table
 
 def refresh_analytics(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
@@ -295,7 +306,7 @@ def export_chunked_reports(spark: SparkSession, inputs: K.Inputs, root: str, tar
     """Replace ``root`` with every catalog report as numbered JSON chunks, under ``report=<name>``.
 
     All reports are planned as one union and written by one job, so the
-    (checkpointed) analytics input is shared and no report waits on another.
+    (materialized) analytics input is shared and no report waits on another.
     """
     chunks = [W.chunked_documents(r.build(inputs), r.name, r.order(), target_bytes)
               .withColumn("report", F.lit(r.name)) for r in K.CATALOG]
