@@ -80,11 +80,17 @@ def parse_id(text) -> F.Column:
     return F.when(text.rlike(DIGITS_RE), text.try_cast("bigint"))
 
 
-def validate_snapshot_rows(snapshot: DataFrame) -> DataFrame:
+def with_validation(snapshot: DataFrame) -> DataFrame:
+    """Every snapshot column plus valid, reason, desertion_no and happen_dt (see below)."""
+    return validate_snapshot_rows(snapshot, keep_all=True)
+
+
+def validate_snapshot_rows(snapshot: DataFrame, keep_all: bool = False) -> DataFrame:
     """Per landed snapshot row: valid flag, first failing field, parsed id and happen day.
 
     Valid means an all-digit id that fits a bigint and three dates that are each
     null or a real ``yyyyMMdd`` day. Text is not trimmed; ``''`` fails.
+    ``keep_all`` keeps every input column in front of the result columns.
     """
     parsed_id = parse_id("desertionNo")
     checks = [("desertionNo", parsed_id.isNotNull())]
@@ -94,8 +100,9 @@ def validate_snapshot_rows(snapshot: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for name, ok in reversed(checks):
         reason = F.when(~ok, F.lit(name)).otherwise(reason)
+    front = snapshot.columns if keep_all else ["snapshot_date", "landed_at", "row_index"]
     return snapshot.select(
-        "snapshot_date", "landed_at", "row_index",
+        *front,
         reason.isNull().alias("valid"), reason.alias("reason"),
         parsed_id.alias("desertion_no"),
         strict_date(F.col("happenDt")).alias("happen_dt"),

@@ -252,14 +252,13 @@ def validate_snapshot(spark: SparkSession, snapshots: DataFrame, quarantine_path
     Returns the per-row validation result. Quarantined rows keep every text
     field and their reason.
     """
-    checked = Q.validate_snapshot_rows(snapshots)
     keys = ["snapshot_date", "landed_at", "row_index"]
-    full = snapshots.join(checked, keys)
+    full = Q.with_validation(snapshots)
     (full.where(~F.col("valid")).select(*keys, "reason", *NOTICE_FIELDS)
      .write.mode("overwrite").parquet(quarantine_path))
     valid = full.where(F.col("valid")).select(*keys, *NOTICE_FIELDS)
     L.type_notices(valid, strict=True).write.mode("overwrite").parquet(typed_path)
-    return checked
+    return full.select(*keys, "valid", "reason", "desertion_no", "happen_dt")
 
 
 # ---------------------------------------------------------------- publishing
