@@ -102,7 +102,7 @@ def daily_ingest_rows(responses: DataFrame, raw: DataFrame, run_ts: dt.datetime)
     """
     passed = daily_gate(responses, run_ts).select(F.count(F.lit(1)) == 0).scalar()
     batch = daily_batch(responses, run_ts).where(passed)
-    return C.append_except(batch.select(*RAW_COLUMNS), raw.select(*RAW_COLUMNS))
+    return C.append_except(batch.select(*RAW_COLUMNS), raw.select(*RAW_COLUMNS), [run_day(run_ts)])
 
 
 @dataclass
@@ -144,7 +144,7 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, base_raw: DataFr
     typed = cut_lineage(L.type_notices(text, strict=True).withColumn("created_date", F.lit(day)))
     report.input_rows = typed.count()
     FS.write_snapshot_day(text, archive_root, day)
-    new = cut_lineage(C.append_except(typed.select(*RAW_COLUMNS), raw_table(spark, base_raw, raw_root)))
+    new = cut_lineage(C.append_except(typed.select(*RAW_COLUMNS), raw_table(spark, base_raw, raw_root), [day]))
     report.new_rows = report.appended_rows = new.count()
     FS.append_partitioned(new, raw_root, "created_date")
     return report

@@ -57,3 +57,30 @@ def test_reports_read_only_needed_columns(spark, sf_small):
 def test_latest_landing_broadcasts_the_day_table(spark, sf_small):
     text = plan_text(jobs.snapshot_change_metrics(spark, sf_small))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_dated_history_reads_prune_partitions(spark, sf_small):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shelterlens.operators import changes as C
+    from shelterlens.schemas import RAW_SCHEMA, STATUS_SCHEMA
+    from shelterlens.session import new_run_dir
+    from shelterlens.sinks import files as FS
+    from shelterlens.sources import tables as T
+
+    run = new_run_dir(spark, "test_partition_plans")
+    hist_root = os.path.join(run, "history")
+    FS.append_partitioned(T.animal_status(spark, sf_small), hist_root, "stateUpdateDt")
+    history = FS.read_partitioned(spark, hist_root, STATUS_SCHEMA)
+    text = plan_text(history.where(F.col("stateUpdateDt") < F.lit(dt.date(2023, 5, 1))))
+    assert "PartitionFilters: [isnotnull(stateUpdateDt" in text
+
+    raw_root = os.path.join(run, "raw")
+    FS.append_partitioned(T.animal_info(spark, sf_small), raw_root, "created_date")
+    target = FS.read_partitioned(spark, raw_root, RAW_SCHEMA)
+    batch = T.animal_info(spark, sf_small).where(F.col("created_date") == F.lit(dt.date(2023, 5, 31)))
+    text = plan_text(C.append_except(batch, target, [dt.date(2023, 5, 31)]))
+    assert "PartitionFilters: [isnotnull(created_date" in text and "2023-05-31" in text
