@@ -1,7 +1,8 @@
 """The catalog of published reports: name, how to compute it, and its display order.
 
-Adding a report is adding an entry. Publishers run every entry over one
-materialized analytics table, so the raw table is decoded once per refresh.
+Adding a report is adding an entry. Count-based reports derive from one
+grouping-sets aggregate of the analytics table (``operators.cube``), computed
+once per refresh, so publishing scans and shuffles the decoded table once.
 """
 
 from __future__ import annotations
@@ -9,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shelterlens.operators import cube as CB
 from shelterlens.operators import reports as R
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables a report may read."""
+    """Tables a report may read: the raw table, the per-grouping counts and the dimensions."""
     raw: DataFrame
-    analytics: DataFrame
+    counts: DataFrame
     iso: DataFrame
     income: DataFrame
     register: DataFrame
@@ -28,32 +29,33 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Report:
+    """A published report: its rows and display order as (column, descending) pairs."""
     name: str
     build: Callable[[Inputs], DataFrame]
-    order: Callable[[], list[Column]]
+    order: list[tuple[str, bool]]
 
 
-def _by_count_then(*keys: str) -> Callable[[], list[Column]]:
-    return lambda: [F.desc("count")] + [F.asc_nulls_first(k) for k in keys]
+def _by_count_then(*keys: str) -> list[tuple[str, bool]]:
+    """Largest count first, then the given columns ascending (nulls first)."""
+    return [("count", True)] + [(k, False) for k in keys]
 
 
 CATALOG: list[Report] = [
-    Report("latest_day_count", lambda t: R.latest_day_count(t.raw), lambda: [F.asc("cnt")]),
-    Report("in_care_count", lambda t: R.in_care_count(t.raw, t.as_of), lambda: [F.asc("cnt")]),
-    Report("outcome_counts", lambda t: R.outcome_counts(t.analytics), _by_count_then("endState")),
-    Report("outcome_share_by_infancy", lambda t: R.outcome_share_by_infancy(t.analytics),
-           lambda: [F.asc("lt60Day"), F.desc("count"), F.asc_nulls_first("endState")]),
-    Report("outcome_by_org", lambda t: R.outcome_by_org(t.analytics), _by_count_then("orgNm", "endState")),
-    Report("outcome_by_species", lambda t: R.outcome_by_species(t.analytics), _by_count_then("kindCd", "endState")),
-    Report("quarterly_counts", lambda t: R.quarterly_counts(t.analytics), _by_count_then("year", "quarter")),
-    Report("province_counts", lambda t: R.province_counts(t.analytics), _by_count_then("name")),
-    Report("region_code_counts", lambda t: R.region_code_counts(t.analytics, t.iso), _by_count_then("code")),
-    Report("income_vs_cases", lambda t: R.income_vs_cases(t.analytics, t.income),
-           lambda: [F.desc("income_avg"), F.asc("location")]),
-    Report("age_distribution", lambda t: R.age_distribution(t.analytics),
-           lambda: [F.asc_nulls_first("age")]),
-    Report("breed_stray_vs_registered", lambda t: R.breed_stray_vs_registered(t.analytics, t.register),
-           lambda: [F.desc("registerCnt"), F.asc("kindCd"), F.asc("kindSpcs")]),
+    Report("latest_day_count", lambda t: R.latest_day_count(t.raw), [("cnt", False)]),
+    Report("in_care_count", lambda t: R.in_care_count(t.raw, t.as_of), [("cnt", False)]),
+    Report("outcome_counts", lambda t: CB.outcome_counts(t.counts), _by_count_then("endState")),
+    Report("outcome_share_by_infancy", lambda t: CB.outcome_share_by_infancy(t.counts),
+           [("lt60Day", False), ("count", True), ("endState", False)]),
+    Report("outcome_by_org", lambda t: CB.outcome_by_org(t.counts), _by_count_then("orgNm", "endState")),
+    Report("outcome_by_species", lambda t: CB.outcome_by_species(t.counts), _by_count_then("kindCd", "endState")),
+    Report("quarterly_counts", lambda t: CB.quarterly_counts(t.counts), _by_count_then("year", "quarter")),
+    Report("province_counts", lambda t: CB.province_counts(t.counts), _by_count_then("name")),
+    Report("region_code_counts", lambda t: CB.region_code_counts(t.counts, t.iso), _by_count_then("code")),
+    Report("income_vs_cases", lambda t: CB.income_vs_cases(t.counts, t.income),
+           [("income_avg", True), ("location", False)]),
+    Report("age_distribution", lambda t: CB.age_distribution(t.counts), [("age", False)]),
+    Report("breed_stray_vs_registered", lambda t: CB.breed_stray_vs_registered(t.counts, t.register),
+           [("registerCnt", True), ("kindCd", False), ("kindSpcs", False)]),
 ]
 
 

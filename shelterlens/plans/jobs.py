@@ -386,11 +386,9 @@ def in_care_listing_publish(spark: SparkSession, tables_dir: str, as_of: str = R
 
 def chunked_report_export(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Write every report as JSON chunks; returns the chunks of the per-authority outcome report."""
-    run = new_run_dir(spark, "chunked_report_export")
-    root = os.path.join(run, "documents")
+    root = os.path.join(new_run_dir(spark, "chunked_report_export"), "documents")
     raw = T.animal_info(spark, tables_dir)
-    analytics = PL.materialize(A.build_analytics(raw), os.path.join(run, "animal_analytics"))
-    inputs = PL.report_inputs(spark, raw, analytics, T.iso_kr(spark, tables_dir),
+    inputs = PL.report_inputs(spark, raw, A.build_analytics(raw), T.iso_kr(spark, tables_dir),
                               T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of)
     PL.export_chunked_reports(spark, inputs, root)
     return spark.read.parquet(os.path.join(root, "report=outcome_by_org"))
@@ -444,10 +442,8 @@ def _report_inputs(spark: SparkSession, tables_dir: str, analytics: DataFrame, a
 
 def report_documents(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Publish every catalog report as one ordered JSON document; returns (doc_id, body) per report."""
-    run = new_run_dir(spark, "report_documents")
-    root = os.path.join(run, "documents")
-    analytics = PL.materialize(_versions(spark, tables_dir), os.path.join(run, "animal_analytics"))
-    PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, analytics, as_of), root)
+    root = os.path.join(new_run_dir(spark, "report_documents"), "documents")
+    PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, _versions(spark, tables_dir), as_of), root)
     return spark.read.parquet(root).select("doc_id", "body")
 
 
@@ -459,7 +455,6 @@ def report_refresh_stream(spark: SparkSession, tables_dir: str, as_of: str = REP
                                     T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir),
                                     as_of)
     query = ST_REPORTS.start_report_refresh(ST_SOURCES.stream_table(spark, tables_dir, "animal_info"), inputs,
-                                            root, os.path.join(run, "checkpoint"),
-                                            analytics_path=os.path.join(run, "animal_analytics"))
+                                            root, os.path.join(run, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(root).select("doc_id", "body")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shelterlens.operators import analytics as A
 from shelterlens.operators import changes as C
+from shelterlens.operators import cube as CB
 from shelterlens.operators import fetchlog as L
 from shelterlens.operators import paging as P
 from shelterlens.operators import quality as Q
@@ -291,7 +292,9 @@ def publish_listing(spark: SparkSession, analytics: DataFrame, raw: DataFrame, a
 
 def report_inputs(spark: SparkSession, raw: DataFrame, analytics: DataFrame, iso: DataFrame, income: DataFrame,
                   register: DataFrame, as_of: str) -> K.Inputs:
-    return K.Inputs(raw=raw, analytics=analytics, iso=iso, income=income, register=register, as_of=as_of)
+    """Report inputs with the per-grouping counts computed once (one pass over ``analytics``)."""
+    counts = cut_lineage(CB.report_counts(analytics))
+    return K.Inputs(raw=raw, counts=counts, iso=iso, income=income, register=register, as_of=as_of)
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -304,17 +307,17 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def export_chunked_reports(spark: SparkSession, inputs: K.Inputs, root: str, target_bytes: int = 20000) -> None:
     """Replace ``root`` with every catalog report as numbered JSON chunks, under ``report=<name>``.
 
-    All reports are planned as one union and written by one job, so the
-    (materialized) analytics input is shared and no report waits on another.
+    All reports are planned as one union over the shared inputs and written
+    by one job.
     """
-    chunks = [W.chunked_documents(r.build(inputs), r.name, r.order(), target_bytes)
+    chunks = [W.chunked_documents(r.build(inputs), r.name, r.order, target_bytes)
               .withColumn("report", F.lit(r.name)) for r in K.CATALOG]
     _union_all(chunks).write.mode("overwrite").partitionBy("report").parquet(root)
 
 
 def publish_report_documents(spark: SparkSession, inputs: K.Inputs, root: str) -> None:
     """Replace ``root`` with every catalog report as one ``{"data": [...]}`` document (one job)."""
-    docs = [W.report_document(r.build(inputs), r.name, r.order()).withColumn("report", F.lit(r.name))
+    docs = [W.report_document(r.build(inputs), r.name, r.order).withColumn("report", F.lit(r.name))
             for r in K.CATALOG]
     _union_all(docs).write.mode("overwrite").partitionBy("report").parquet(root)
 

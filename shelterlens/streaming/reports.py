@@ -17,26 +17,18 @@ from shelterlens.plans import catalog as K
 from shelterlens.plans import pipelines as PL
 
 
-def republish(inputs: Callable[[DataFrame], K.Inputs], root: str, analytics_path: str, batch: DataFrame) -> None:
+def republish(inputs: Callable[[DataFrame], K.Inputs], root: str, batch: DataFrame) -> None:
     if batch.isEmpty():
         return
-    tables = inputs(batch)
-    analytics = PL.materialize(tables.analytics, analytics_path)
-    PL.publish_report_documents(batch.sparkSession, K.Inputs(
-        raw=tables.raw, analytics=analytics, iso=tables.iso, income=tables.income,
-        register=tables.register, as_of=tables.as_of), root)
+    PL.publish_report_documents(batch.sparkSession, inputs(batch), root)
 
 
 def start_report_refresh(raw_stream: DataFrame, inputs: Callable[[DataFrame], K.Inputs], root: str,
-                         checkpoint: str, analytics_path: str, available_now: bool = True,
+                         checkpoint: str, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """``inputs(batch)`` returns the full tables to report on when a batch of raw rows lands.
-
-    Each batch replaces the analytics table at ``analytics_path`` and every
-    report document under ``root``.
-    """
+    """``inputs(batch)`` returns the full tables to report on when a batch of raw rows lands."""
     writer = (raw_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: republish(inputs, root, analytics_path, df)))
+              .foreachBatch(lambda df, _id: republish(inputs, root, df)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=available_now)
     return writer.start()
@@ -45,7 +37,6 @@ def start_report_refresh(raw_stream: DataFrame, inputs: Callable[[DataFrame], K.
 def full_inputs(raw: DataFrame, iso: DataFrame, income: DataFrame, register: DataFrame,
                 as_of: str) -> Callable[[DataFrame], K.Inputs]:
     """Inputs over the whole stored tables, whatever the batch holds."""
-    def build(_batch: DataFrame) -> K.Inputs:
-        return K.Inputs(raw=raw, analytics=A.build_analytics(raw), iso=iso, income=income,
-                        register=register, as_of=as_of)
+    def build(batch: DataFrame) -> K.Inputs:
+        return PL.report_inputs(batch.sparkSession, raw, A.build_analytics(raw), iso, income, register, as_of)
     return build

@@ -20,7 +20,7 @@ def _report(spark):
 
 
 def _order():
-    return [F.desc("count"), F.asc_nulls_first("orgNm"), F.asc_nulls_first("endState")]
+    return [("count", True), ("orgNm", False), ("endState", False)]
 
 
 def _expected(spark):

@@ -29,3 +29,15 @@ def test_register_views(spark, sf_small):
     assert "animal_info" in names
     n = spark.sql("SELECT count(*) AS n FROM animal_info WHERE processState = '보호중'").first().n
     assert n == T.animal_info(spark, sf_small).where("processState = '보호중'").count()
+
+
+def test_counts_derived_reports_equal_direct_reports(spark, sf_mid):
+    from shelterlens.plans import pipelines as PL
+
+    inputs = PL.report_inputs(spark, T.animal_info(spark, sf_mid), jobs.analytics_versions(spark, sf_mid),
+                              T.iso_kr(spark, sf_mid), T.family_income_info(spark, sf_mid),
+                              T.animal_register(spark, sf_mid), jobs.REPORT_AS_OF)
+    for report in K.CATALOG:
+        derived = sorted((tuple(r) for r in report.build(inputs).collect()), key=repr)
+        direct = sorted((tuple(r) for r in getattr(jobs, report.name)(spark, sf_mid).collect()), key=repr)
+        assert derived == direct, report.name
