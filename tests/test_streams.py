@@ -107,3 +107,24 @@ def test_ingest_stream_applies_a_run_once_complete(spark):
     appended = once()
     assert appended == PL.daily_ingest_rows(log, base, RUN).count() > 0
     assert once() == appended
+
+
+def test_replayed_batches_leave_the_same_tables(spark, sf_small):
+    """A micro-batch applied twice (a crash before its commit) changes nothing the second time."""
+    run = new_run_dir(spark, "test_replay")
+    snaps = T.notice_snapshots(spark, sf_small)
+    base = T.animal_status(spark, sf_small)
+    root = os.path.join(run, "history")
+    batch = snaps.where(F.col("snapshot_date") <= "2023-06-10")
+    STS.apply_snapshots(batch, base, root)
+    first = _rows(FS.read_partitioned(spark, root, STATUS_SCHEMA))
+    STS.apply_snapshots(batch, base, root)
+    assert _rows(FS.read_partitioned(spark, root, STATUS_SCHEMA)) == first and first
+
+    table = os.path.join(run, "intraday")
+    day = "20230707"
+    polls = spark.createDataFrame(
+        [(1, "intraday", RUN, day, 1, RUN, 200, 1, _body({"item": [_notice(5, day)]}))], SCHEMA)
+    IN.apply_polls(polls, 0, day, table)
+    IN.apply_polls(polls, 0, day, table)
+    assert [r.desertionNo for r in IN.read_intraday_table(spark, table).collect()] == [400202300100005]
