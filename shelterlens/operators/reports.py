@@ -145,6 +145,23 @@ def approx_distinct_notices_by_org(raw: DataFrame, lg_config_k: int = 14) -> Dat
     return raw.groupBy("orgNm").agg(_count("rows"), est.cast("bigint").alias("distinct_notices"))
 
 
+def notice_delay_by_org(raw: DataFrame, late_days: int = 14) -> DataFrame:
+    """Per authority: how long after the found day its notices start, over each notice's current row.
+
+    A notice's current row is its latest load day's (greatest state, then
+    greatest special mark), as in ``current_versions``; notices without both
+    days are left out. ``late`` counts notices posted more than ``late_days``
+    days after the animal was found.
+    """
+    best = F.max(F.struct("created_date", "processState", "specialMark", "happenDt", "noticeSdt", "orgNm"))
+    current = raw.groupBy("desertionNo").agg(best.alias("b")).select(
+        "b.orgNm", F.datediff("b.noticeSdt", "b.happenDt").alias("delay"))
+    return (current.where(F.col("delay").isNotNull()).groupBy("orgNm").agg(
+        _count("notices"), F.avg("delay").alias("avg_delay_days"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+        F.count_if(F.col("delay") > late_days).alias("late_notices")))
+
+
 # ---------------------------------------------------------------- regional charts
 
 def province_counts(analytics: DataFrame) -> DataFrame:
@@ -384,3 +401,14 @@ SELECT v.desertionNo, v.happenDt, i.popfile, v.kindCd, v.kindSpcs, v.colorCd, v.
 FROM v JOIN animal_info i ON i.desertionNo = v.desertionNo
 WHERE v.processState = '보호중' AND v.happenDt >= DATE '2023-05-01' AND v.kindCd IN ('개', '고양이')
 """
+
+NOTICE_DELAY_BY_ORG_SQL = """
+WITH c AS (SELECT orgNm, noticeSdt - happenDt AS delay FROM (
+    SELECT *, row_number() OVER (PARTITION BY desertionNo ORDER BY created_date DESC,
+              processState DESC NULLS LAST, specialMark DESC NULLS LAST, happenDt DESC NULLS LAST,
+              noticeSdt DESC NULLS LAST, orgNm DESC NULLS LAST) AS rn
+    FROM animal_info) WHERE rn = 1)
+SELECT orgNm, count(*) AS notices, avg(delay) AS avg_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE delay > 14) AS late_notices
+FROM c WHERE delay IS NOT NULL GROUP BY orgNm
+"""

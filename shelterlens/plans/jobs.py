@@ -156,6 +156,11 @@ def current_notice_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.current_versions(T.animal_info(spark, tables_dir))
 
 
+def notice_delay_by_org(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per authority: days from found day to notice start, and notices posted late."""
+    return R.notice_delay_by_org(T.animal_info(spark, tables_dir))
+
+
 def approx_distinct_notices_by_org(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and approximate distinct notices per authority."""
     return R.approx_distinct_notices_by_org(T.animal_info(spark, tables_dir))
