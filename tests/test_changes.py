@@ -132,3 +132,13 @@ def test_snapshot_metrics_partition_ids(spark, sf_small):
         assert 0 <= m.new_ids + m.changed_ids <= m.ids <= m.total
         if m.prev_date is None:
             assert m.new_ids == m.ids
+
+
+def test_detect_new_changed_and_union(spark):
+    current = _history(spark, [(1, OPEN, D(2023, 6, 1)), (2, OPEN, D(2023, 6, 1)), (3, None, D(2023, 6, 1))])
+    snapshot = _states(spark, [(1, OPEN), (2, ADOPTED), (3, None), (4, OPEN)])
+    assert [r.desertionNo for r in C.detect_new(snapshot, current, "desertionNo").collect()] == [4]
+    changed = C.detect_changed(snapshot, current, "desertionNo", ["processState"]).collect()
+    assert [tuple(r) for r in changed] == [(2, ADOPTED)]
+    both = C.union_batches(snapshot, current.select("desertionNo", "stateUpdateDt"))
+    assert both.columns == ["desertionNo", "processState", "stateUpdateDt"] and both.count() == 7
