@@ -129,3 +129,24 @@ def test_bad_date_fails_before_writing(spark):
     with pytest.raises(Exception):
         PL.run_daily_ingest(spark, log, _base(spark), RUN, raw_root, archive)
     assert FS.read_partitioned(spark, raw_root, RAW_SCHEMA).count() == 0
+
+
+def test_daily_ingest_matches_reference_sql_on_a_passing_run(spark):
+    import duckdb
+
+    from shelterlens.operators import fetchlog as FL
+
+    from conftest import rows_of, sql_rows
+
+    folder = new_run_dir(spark, "test_ingest_sql").replace("file:", "")
+    # an existing raw row equal to one batch row, so the result must leave it out
+    log = _log(spark)
+    existing = PL.daily_batch(log, RUN).limit(1)
+    log.coalesce(1).write.parquet(os.path.join(folder, "notice_responses"))
+    existing.coalesce(1).write.parquet(os.path.join(folder, "animal_info"))
+    con = duckdb.connect()
+    for name in ("notice_responses", "animal_info"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    got = rows_of(PL.daily_ingest_rows(log, spark.read.parquet(os.path.join(folder, "animal_info")), RUN))
+    want = sql_rows(con, FL.DAILY_NOTICE_INGEST_SQL)
+    assert got == want and len(got) == PL.daily_batch(log, RUN).distinct().count() - 1
