@@ -150,3 +150,24 @@ def test_daily_ingest_matches_reference_sql_on_a_passing_run(spark):
     got = rows_of(PL.daily_ingest_rows(log, spark.read.parquet(os.path.join(folder, "animal_info")), RUN))
     want = sql_rows(con, FL.DAILY_NOTICE_INGEST_SQL)
     assert got == want and len(got) == PL.daily_batch(log, RUN).distinct().count() - 1
+
+
+def test_ingest_stream_reference_sql_on_a_passing_run(spark):
+    import duckdb
+
+    from shelterlens.operators import fetchlog as FL
+
+    from conftest import rows_of, sql_rows
+
+    folder = new_run_dir(spark, "test_stream_sql").replace("file:", "")
+    log = _log(spark)
+    log.coalesce(1).write.parquet(os.path.join(folder, "notice_responses"))
+    _base(spark).write.parquet(os.path.join(folder, "animal_info"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW notice_responses AS SELECT * FROM read_parquet('{folder}/notice_responses/*.parquet')")
+    con.execute("CREATE VIEW animal_info AS SELECT * FROM read_parquet("
+                f"'{folder}/animal_info/*.parquet', union_by_name=true)")
+    want = sql_rows(con, FL.NOTICE_INGEST_STREAM_SQL)
+    got = rows_of(PL.daily_ingest_rows(log, _base(spark), RUN).select(
+        "desertionNo", "happenDt", "processState", "created_date", "orgNm", "kindCd"))
+    assert got == want and got
