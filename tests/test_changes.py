@@ -1,4 +1,7 @@
-"""Change capture: golden scenarios, replay versus day-by-day application, idempotence."""
+"""Change capture: golden scenarios, replay versus day-by-day application, idempotence.
+
+The histories and snapshots built here are made up for the test.
+"""
 
 from __future__ import annotations
 

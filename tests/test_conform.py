@@ -1,4 +1,7 @@
-"""Frame shaping helpers on rows the test builds."""
+"""Frame shaping helpers on rows the test builds.
+
+The rows are made up for the test.
+"""
 
 from __future__ import annotations
 

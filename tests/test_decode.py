@@ -1,4 +1,7 @@
-"""Golden cases for the free-text decoders, on rows the test builds."""
+"""Golden cases for the free-text decoders, on rows the test builds.
+
+The raw texts are made up for the test, in the forms the notice API uses.
+"""
 
 from __future__ import annotations
 

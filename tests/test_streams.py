@@ -1,4 +1,7 @@
-"""Streams equal their batch forms, across several micro-batches, restarts and late input."""
+"""Streams equal their batch forms, across several micro-batches, restarts and late input.
+
+Response logs and polls built here are made up for the test.
+"""
 
 from __future__ import annotations
 
