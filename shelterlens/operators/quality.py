@@ -154,7 +154,7 @@ def _date_ok(c: str) -> str:
 
 
 SNAPSHOT_VALIDATION_QUARANTINE_SQL = f"""
-SELECT snapshot_date, landed_at, row_index, reason IS NULL AS valid, reason,
+SELECT snapshot_date, make_timestamp(epoch_us(landed_at)) AS landed_at, row_index, reason IS NULL AS valid, reason,
        CASE WHEN {_ID_OK} THEN TRY_CAST(desertionNo AS BIGINT) END AS desertion_no,
        CASE WHEN regexp_full_match(happenDt, '[0-9]{{8}}')
             THEN CAST(try_strptime(happenDt, '%Y%m%d') AS DATE) END AS happen_dt
