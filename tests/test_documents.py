@@ -79,3 +79,33 @@ def test_chunked_report_export_job(spark, sf_small):
     assert len(rows) == len(report)
     counts = [r["count"] for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_chunk_properties_on_random_reports(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    names = st.one_of(st.none(), st.text(alphabet=list("가나다 ab\"\\,"), max_size=6))
+    rows_strategy = st.lists(st.tuples(names, names, st.integers(min_value=0, max_value=50)), max_size=25)
+
+    # made-up report rows, generated for the test
+    @settings(max_examples=15, deadline=None)
+    @given(rows_strategy, st.sampled_from([1, 40, 200, 20000]))
+    def check(rows, target):
+        df = spark.createDataFrame(rows, "orgNm string, endState string, count long")
+        want = sorted((r.asDict() for r in df.collect()),
+                      key=lambda r: (-r["count"], r["orgNm"] is not None, r["orgNm"] or "",
+                                     r["endState"] is not None, r["endState"] or ""))
+        chunks = sorted(W.chunked_documents(df, "r", _order(), target).collect(), key=lambda c: c.chunk_index)
+        got = [row for c in chunks for row in json.loads(c.body)["data"]]
+        assert [(g["count"]) for g in got] == [w["count"] for w in want]
+        assert sorted(map(repr, got)) == sorted(map(repr, want))
+        if not rows:
+            assert chunks == []
+            return
+        size = sum(len(json.dumps(r, ensure_ascii=False, separators=(",", ":")).encode()) for r in want)
+        per = -(-len(want) // -(-size // target))
+        assert [c.row_count for c in chunks[:-1]] == [per] * (len(chunks) - 1)
+        assert 0 < chunks[-1].row_count <= per
+
+    check()
