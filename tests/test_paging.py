@@ -70,3 +70,23 @@ def test_last_pages_and_counts(spark):
     assert counts == {"dog": (23, 2), "cat": (20, 1)}
     empty = {r.collection: (r.total, r.last_page) for r in P.page_counts(_docs(spark, 0)).collect()}
     assert empty == {"dog": (0, None), "cat": (0, None)}
+
+
+def test_pages_concatenate_on_random_collections(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # made-up collections: random sizes and heavily tied happen days
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.integers(min_value=0, max_value=4), max_size=35, unique_by=None))
+    def check(day_offsets):
+        rows = [("dog", 2000 + i, dt.date(2023, 5, 1) + dt.timedelta(days=d)) for i, d in enumerate(day_offsets)]
+        docs = spark.createDataFrame(rows, "collection string, desertionNo long, happenDt date")
+        pages = _walk_forward(docs)
+        assert [x for p in pages for x in p] == _ordered(docs)
+        assert all(len(p) == 10 for p in pages[:-1])
+        counts = {r.collection: (r.total, r.last_page) for r in P.page_counts(docs).collect()}
+        n = len(rows)
+        assert counts["dog"] == (n, (n - 1) // 10 if n else None)
+
+    check()
