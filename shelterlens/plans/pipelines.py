@@ -67,9 +67,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics table
 
 def refresh_analytics(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
-    """Replace the analytics table with the distinct decoded versions of ``raw``."""
-    FS.write_table(A.build_analytics(raw), table_path)
-    return spark.read.parquet(table_path)
+    """Replace the analytics table with the distinct decoded versions of ``raw``; returns the table."""
+    return materialize(A.build_analytics(raw), table_path)
 
 
 # ---------------------------------------------------------------- daily load
