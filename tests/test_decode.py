@@ -62,3 +62,13 @@ def test_half_up_rounding(spark):
     got = df.select(percentage_2dp("n", "d"), fraction_3dp("n", "d")).collect()
     assert [tuple(r) for r in got] == [(14.38, 0.144), (33.33, 0.333), (66.67, 0.667), (0.0, 0.0),
                                        (None, None), (12.5, 0.125)]
+
+
+def test_age_distribution_golden(spark):
+    from shelterlens.operators import reports as R
+
+    # made-up decoded versions: ages 1 x5, 2 x3, 9 x2 and null x3
+    ages = [1] * 5 + [2] * 3 + [9] * 2 + [None] * 3
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "desertionNo long, age long")
+    got = sorted((tuple(r) for r in R.age_distribution(df).collect()), key=repr)
+    assert got == sorted([(1, 5, 0.625), (2, 3, 0.375), (None, 0, 0.0)], key=repr)
