@@ -45,7 +45,7 @@ def decode_notices(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_analytics(raw: DataFrame) -> DataFrame:
+def build_analytics(raw: DataFrame, current_only: bool = False) -> DataFrame:
     """Distinct decoded notice versions (nulls compare equal).
 
     The repeated load-day copies are made distinct first (partial aggregation
@@ -55,7 +55,13 @@ def build_analytics(raw: DataFrame) -> DataFrame:
     decode alike, e.g. ``21(년생)`` and ``2021(년생)``). Hashing on every
     column spreads even a notice or authority holding a large share of the
     rows over all tasks; only exact copies meet, and those combine map-side.
+
+    ``current_only`` first keeps each notice's rows of its latest load day, so a
+    notice seen open and later closed yields only its current version.
     """
+    if current_only:
+        latest = raw.groupBy("desertionNo").agg(F.max("created_date").alias("created_date"))
+        raw = raw.join(latest, ["desertionNo", "created_date"], "left_semi")
     distinct_raw = raw.select(*DECODE_INPUT).distinct()
     return decode_notices(distinct_raw).distinct().select(*ANALYTICS_COLUMNS)
 

@@ -72,3 +72,26 @@ def test_age_distribution_golden(spark):
     df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "desertionNo long, age long")
     got = sorted((tuple(r) for r in R.age_distribution(df).collect()), key=repr)
     assert got == sorted([(1, 5, 0.625), (2, 3, 0.375), (None, 0, 0.0)], key=repr)
+
+
+def test_requested_dates_for_a_month_end_run(spark):
+    from shelterlens.operators import fetchlog as L
+
+    got = spark.range(1).select(L.requested_dates(F.lit(dt.date(2023, 3, 31))).alias("d")).first().d
+    assert len(got) == 31 and got[0] == "20230228" and got[-1] == "20230330"
+
+
+def test_versions_and_current_only(spark):
+    from shelterlens.operators import analytics as A
+    from shelterlens.schemas import RAW_COLUMNS, RAW_SCHEMA
+
+    def row(day, state):
+        values = dict.fromkeys(RAW_COLUMNS)
+        values.update(desertionNo=1, processState=state, created_date=dt.date(2023, 6, day), age="2021(년생)")
+        return tuple(values[c] for c in RAW_COLUMNS)
+
+    # made-up loads: open on two days, closed on the third
+    raw = spark.createDataFrame([row(1, "보호중"), row(2, "보호중"), row(3, "종료(입양)")], RAW_SCHEMA)
+    assert A.build_analytics(raw).count() == 2
+    current = A.build_analytics(raw, current_only=True).collect()
+    assert [(r.processState, r.endState) for r in current] == [("종료", "입양")]

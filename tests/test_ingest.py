@@ -171,3 +171,17 @@ def test_ingest_stream_reference_sql_on_a_passing_run(spark):
     got = rows_of(PL.daily_ingest_rows(log, _base(spark), RUN).select(
         "desertionNo", "happenDt", "processState", "created_date", "orgNm", "kindCd"))
     assert got == want and got
+
+
+def test_empty_good_poll_gives_empty_typed_table(spark):
+    from shelterlens.schemas import NOTICE_FIELDS as FIELDS
+
+    day = "20230707"
+    at = dt.datetime(2023, 7, 7, 5, 0, tzinfo=UTC)
+    log = spark.createDataFrame([(1, "intraday", at, day, 1, at, 200, 1, _body(""))], SCHEMA)
+    path = os.path.join(new_run_dir(spark, "test_empty_intraday"), "animal_daily")
+    assert PL.refresh_intraday(spark, log, day, path)
+    table = PL.read_intraday(spark, path)
+    assert table.count() == 0 and table.columns == FIELDS
+    failed = spark.createDataFrame([(2, "intraday", at, day, 1, at, 500, 1, "<html/>")], SCHEMA)
+    assert not PL.refresh_intraday(spark, failed, day, path)
