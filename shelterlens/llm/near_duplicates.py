@@ -32,8 +32,8 @@ from shelterlens.sources.tables import read_table
 
 SLOTS, BAND = 128, 4
 SIMILARITY = 75  # percent
-#: Pairs whose signatures agree in less than this share are four standard errors below the threshold.
-LEAST_AGREEMENT = 0.6
+#: Pairs whose signatures agree in less than this share are over three standard errors below the threshold.
+LEAST_AGREEMENT = 0.62
 #: Members of a bucket that one task compares with as many others at a time.
 BLOCK = 512
 
@@ -86,21 +86,29 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: int = SIMILARITY) ->
     return with_texts.mapInPandas(linked, pairs.schema)
 
 
-def _alike(part: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one block: outsiders against members of other components, by their signatures."""
+def _alike(part: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Pairs of one block, outsiders with members of other components, that may be similar enough.
+
+    A pair that shares several buckets is reported in the first of them only.
+    """
     probes, targets = part[part["probe"]], part[~part["probe"]]
     if not len(probes) or not len(targets):
         return pd.DataFrame({"a": part["id"][:0], "b": part["id"][:0]})
     marks = np.frombuffer(b"".join(targets["sketch"]), np.uint8).reshape(-1, SLOTS)
-    ids, groups, found = targets["id"].to_numpy(), targets["component"].to_numpy(), []
-    for one, group, sketch in zip(probes["id"], probes["component"], probes["sketch"], strict=True):
-        near = (marks == np.frombuffer(sketch, np.uint8)).mean(axis=1) >= LEAST_AGREEMENT
-        others = ids[near & (groups != group)]
+    ids, groups, sizes = (targets[c].to_numpy() for c in ("id", "component", "n_shingles"))
+    bands, bucket, found = np.stack(targets["bands"]), part["bucket"].iloc[0], []
+    for one, group, size, keys, sketch in zip(
+            *(probes[c] for c in ("id", "component", "n_shingles", "bands", "sketch")), strict=True):
+        fits = (groups != group) & (100 * np.minimum(sizes, size) >= similarity * np.maximum(sizes, size))
+        rows = np.flatnonzero(fits)
+        rows = rows[(marks[rows] == np.frombuffer(sketch, np.uint8)).mean(axis=1) >= LEAST_AGREEMENT]
+        first = (bands[rows] == keys).argmax(axis=1)
+        others = ids[rows[keys[first] == bucket]]
         found.append(pd.DataFrame({"a": np.minimum(others, one), "b": np.maximum(others, one)}))
     return pd.concat(found)
 
 
-def still_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+def still_apart(shared: DataFrame, groups: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Pairs of one bucket, in different components so far, whose signatures are alike.
 
     ``shared`` holds (bucket, id, pivot). All members were compared with the pivot,
@@ -115,16 +123,17 @@ def still_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> Da
               .where("outsiders > 0 and members > 1")
               .select("bucket", F.ceil(F.col("members") / BLOCK).cast("int").alias("target_blocks"),
                       F.ceil(F.col("outsiders") / BLOCK).cast("int").alias("probe_blocks")))
-    rows = keep(rows.join(counts, "bucket"), "near-duplicates").join(sketches, "id")
+    rows = keep(rows.join(counts, "bucket"), "near-duplicates").join(signed, "id")
     own = F.abs(F.xxhash64("id"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["bucket", "id", "component", "sketch"]
+    columns = ["bucket", "id", "component", "n_shingles", "bands", "sketch"]
     targets = rows.select(*columns, F.lit(False).alias("probe"), (own % F.col("target_blocks")).cast("int").alias("t"),
                           every("probe_blocks").alias("p"))
     probes = rows.where("outside").select(*columns, F.lit(True).alias("probe"), every("target_blocks").alias("t"),
                                           (own % F.col("probe_blocks")).cast("int").alias("p"))
     kind = shared.schema["id"].dataType.simpleString()
-    return (targets.union(probes).groupBy("bucket", "t", "p").applyInPandas(_alike, f"a {kind}, b {kind}").distinct())
+    return (targets.union(probes).groupBy("bucket", "t", "p").applyInPandas(
+        lambda part: _alike(part, similarity), f"a {kind}, b {kind}").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -153,7 +162,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = keep(confirm(pairs, texts, similarity), "near-duplicates")
 
-    apart = still_apart(shared, components(links), firsts.select("id", "sketch"))
+    apart = still_apart(shared, components(links), firsts.select("id", "n_shingles", "bands", "sketch"), similarity)
     more = confirm(keep(apart, "near-duplicates"), texts, similarity)
     groups = components(copies.union(links).union(more))
     component = F.coalesce("component", "id")
