@@ -11,6 +11,7 @@ stretch is short: it is cut into powers of two, lengths that need no padding.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from shelterlens.llm.memo import Memo
 from shelterlens.llm.shingles import chunks
 from shelterlens.llm.store import quoted
-from shelterlens.llm.token_counts import load
+from shelterlens.llm.token_counts import DIGIT, LETTER, OTHER, load
 from shelterlens.sources.tables import read_table
 
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
@@ -35,6 +36,8 @@ LENGTH = 4096
 DIMENSIONS, BITS = 3, 16
 #: Words whose ids a Python process remembers at most.
 REMEMBERED = 800_000
+#: How the vocabulary splits words of lower-case letters up to Latin Extended-B.
+PIECES = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTER}]+|[{DIGIT}]|[^\s{LETTER}{DIGIT}]+")
 #: Texts that are tokenized together.
 TOGETHER = 3000
 _DIRECTIONS = np.random.default_rng(7).normal(size=(DIMENSIONS, 1 << 16)).astype(np.float32)
@@ -83,12 +86,29 @@ def curve_keys(texts: pd.Series) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.int64)
 
 
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> Memo:
-    """Ids of single words as little-endian unsigned 32-bit integers."""
-    tokenizer = load(path)
-    return Memo(lambda new: [array("I", x.ids).tobytes()
-                             for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)], REMEMBERED)
+    """Ids of single words as little-endian unsigned 32-bit integers.
+
+    Plain words are split here and only merged by the tokenizer; words with other
+    characters or a special string go through all of its steps.
+    """
+    tokenizer, letters = load(path), byte_letters()
+
+    def ids(word: str) -> list[int]:
+        if OTHER.search(word) or "<|" in word or "\u0130" in word:
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        return [token.id for piece in PIECES.findall(word.lower())
+                for token in tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+
+    return Memo(lambda new: [array("I", ids(word)).tobytes() for word in new], REMEMBERED)
 
 
 def encode(texts: list[str], path: str) -> list[np.ndarray]:
