@@ -19,19 +19,19 @@ DOG, CAT, OTHER_SPECIES = "개", "고양이", "기타축종"
 SPECIES = [DOG, CAT, OTHER_SPECIES]
 
 # Patterns of the decoding rules.
-KIND_SPECIES_RE = r"\[(.*?)\]"   # species: text between the first '[' and the next ']'
-KIND_BREED_RE = r"\] (.*)"       # breed: everything after the first '] '
-BEFORE_LAST_PAREN_RE = r"(.*)\("  # text before the last '('
-FIRST_PAREN_RE = r"\((.*?)\)"    # text between the first '(' and the next ')'
+KIND_SPECIES_RE = r"(?s)\[(.*?)\]"  # species: text between the first '[' and the next ']'
+KIND_BREED_RE = r"(?s)\] (.*)"   # breed: everything after the first '] '
+BEFORE_LAST_PAREN_RE = r"(?s)(.*)\("  # text before the last '('
+FIRST_PAREN_RE = r"(?s)\((.*?)\)"  # text between the first '(' and the next ')'
 
 # The same rules with the delimiters inside the group: a match is then never
 # empty, so one regexp_extract tells "no match" ('') from an empty capture, and
 # the delimiters are cut off afterwards (characters kept before, after).
 _DELIMITED = {
-    KIND_SPECIES_RE: (r"(\[.*?\])", 1, 1),
-    KIND_BREED_RE: (r"(\] .*)", 2, 0),
-    BEFORE_LAST_PAREN_RE: (r"(.*\()", 0, 1),
-    FIRST_PAREN_RE: (r"(\(.*?\))", 1, 1),
+    KIND_SPECIES_RE: (r"(?s)(\[.*?\])", 1, 1),
+    KIND_BREED_RE: (r"(?s)(\] .*)", 2, 0),
+    BEFORE_LAST_PAREN_RE: (r"(?s)(.*\()", 0, 1),
+    FIRST_PAREN_RE: (r"(?s)(\(.*?\))", 1, 1),
 }
 
 

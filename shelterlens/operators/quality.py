@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelterlens.functions import decode as D
 from shelterlens.schemas import DATE_FIELDS
 
-DIGITS_RE = r"^[0-9]+$"
-YYYYMMDD_RE = r"^[0-9]{8}$"
+DIGITS_RE = r"^[0-9]+\z"  # unlike $, \z does not match before a final newline
+YYYYMMDD_RE = r"^[0-9]{8}\z"
 
 
 def decode_failures(raw: DataFrame) -> DataFrame:

@@ -456,7 +456,7 @@ def report_refresh_stream(spark: SparkSession, tables_dir: str, as_of: str = REP
     """Stream the raw table; each arrival republishes every report document. Returns the documents."""
     run = new_run_dir(spark, "report_refresh_stream")
     root = os.path.join(run, "documents")
-    inputs = ST_REPORTS.full_inputs(T.animal_info(spark, tables_dir), T.iso_kr(spark, tables_dir),
+    inputs = ST_REPORTS.full_inputs(lambda: T.animal_info(spark, tables_dir), T.iso_kr(spark, tables_dir),
                                     T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir),
                                     as_of)
     query = ST_REPORTS.start_report_refresh(ST_SOURCES.stream_table(spark, tables_dir, "animal_info"), inputs,

@@ -178,9 +178,18 @@ def read_intraday(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- state history
 
+REBUILT = "_rebuilt_since"  # ending of the folder beside the table that holds the days rebuilds started from
+
+
 def history_table(spark: SparkSession, base: DataFrame, history_root: str) -> DataFrame:
-    """The state history: the stored base plus rows written under ``history_root``."""
+    """The state history: the stored base plus rows written under ``history_root``.
+
+    After a rebuild the base counts only up to the day that the rebuild started from.
+    """
     written = FS.read_partitioned(spark, history_root, STATUS_SCHEMA)
+    since = FS.read_partitioned(spark, history_root + REBUILT, "since date").agg(F.min("since")).first()[0]
+    if since:
+        base = base.where(F.col("stateUpdateDt") <= F.lit(since))
     return base.select("desertionNo", "processState", "stateUpdateDt").unionByName(
         written.select("desertionNo", "processState", "stateUpdateDt"))
 
@@ -222,6 +231,7 @@ def rebuild_status_history(spark: SparkSession, base_history: DataFrame, snapsho
     days |= {r[0] for r in written.where(F.col("stateUpdateDt") > F.lit(since))
              .select("stateUpdateDt").distinct().collect()}
     FS.replace_partitions(appended, history_root, "stateUpdateDt", sorted(days))
+    spark.createDataFrame([(since,)], "since date").write.mode("append").parquet(history_root + REBUILT)
     return sorted(days)
 
 

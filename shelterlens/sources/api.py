@@ -16,6 +16,7 @@ import datetime as dt
 import json
 import urllib.error
 import urllib.request
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +57,16 @@ class _DateReader(DataSourceReader):
         self.url = options["url"]
         self.timeout = float(options.get("timeout", "3"))
         self.attempts = int(options.get("attempts", "10"))
-        self.max_pages = int(options.get("max_pages", "1"))
+        self.max_pages = int(options.get("max_pages", "0"))
 
     def partitions(self):
         return [InputPartition(d) for d in self.dates]
 
     def read(self, partition):
         date = partition.value
-        for page in range(1, self.max_pages + 1):
+        for page in count(1):
+            if self.max_pages and page > self.max_pages:
+                raise RuntimeError(f"{date}: page {self.max_pages} was full, and max_pages allows no further one")
             status, body, used = _fetch(self.url.format(date=date, page=page), self.timeout, self.attempts)
             yield (date, page, dt.datetime.now(dt.timezone.utc), status, used, body)
             if status != 200 or not _full_page(body):
@@ -85,8 +88,12 @@ class NoticeApiSource(DataSource):
 
 
 def fetch_run(spark: SparkSession, run_kind: str, run_ts: dt.datetime, dates: list[str], url: str,
-              timeout: float = 3.0, attempts: int = 10, max_pages: int = 1) -> DataFrame:
-    """Fetch every date of one run; rows in the response-log layout (``response_id`` from the run)."""
+              timeout: float = 3.0, attempts: int = 10, max_pages: int = 0) -> DataFrame:
+    """Fetch every date of one run; rows in the response-log layout (``response_id`` from the run).
+
+    Pages of a date are fetched until one is not full. A ``max_pages`` above 0 fails
+    the run when a date has more pages.
+    """
     spark.dataSource.register(NoticeApiSource)
     pages = (spark.read.format("notice_api").option("dates", ",".join(dates)).option("url", url)
              .option("timeout", str(timeout)).option("attempts", str(attempts))

@@ -42,8 +42,12 @@ def widen_numbers(df: DataFrame) -> DataFrame:
 
 
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV file with column types inferred from its values."""
-    return widen_numbers(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    """A headed CSV file: columns that hold only numbers become numbers, all others stay text."""
+    inferred = spark.read.options(**CSV_READ_OPTIONS).csv(path).schema
+    schema = T.StructType([f if isinstance(f.dataType, T.NumericType) else T.StructField(f.name, T.StringType())
+                           for f in inferred])
+    options = {**CSV_READ_OPTIONS, "inferSchema": "false"}
+    return widen_numbers(spark.read.schema(schema).options(**options).csv(path))
 
 
 def check_ndjson(spark: SparkSession, path: str) -> None:

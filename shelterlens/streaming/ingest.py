@@ -1,10 +1,11 @@
 """Streaming daily load: API responses arrive as a stream; each complete run is applied once.
 
 Each micro-batch stages its responses under ``stage_root/batch=<id>`` (a replay
-rewrites the same folder), then re-applies every daily run it touched, in run
-order, against all staged responses. Applying a run appends only rows not
-already in the raw table, so re-applying a run, a replayed batch or a restart
-appends nothing twice; a run whose gate fails writes nothing.
+rewrites the same folder). Then every run day it touched is loaded anew: what
+the day's runs appended before is taken out, and all its runs are applied in run
+order against all staged responses. So a later poll replaces the rows of the one
+before, and a replayed batch or a restart appends nothing twice. A day without a
+run that passes its gate stays as it is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelterlens.operators import fetchlog as L
 from shelterlens.plans import pipelines as PL
+from shelterlens.schemas import RAW_SCHEMA
+from shelterlens.sinks import files as FS
 
 
 def apply_responses(batch: DataFrame, batch_id: int, base_raw: DataFrame, stage_root: str, raw_root: str,
@@ -24,13 +27,17 @@ def apply_responses(batch: DataFrame, batch_id: int, base_raw: DataFrame, stage_
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(os.path.join(stage_root, f"batch={batch_id}"))
     staged = spark.read.schema(batch.schema).parquet(stage_root)
-    touched = batch.where(F.col("run_kind") == "daily").select("run_ts").distinct()
-    runs = sorted(r[0] for r in touched.collect())
-    # one job gates every touched run; only runs that pass are applied, in run order
-    blocked = {r[0] for r in L.completeness_gate(staged.join(touched, "run_ts", "left_semi"))
-               .select("run_ts").distinct().collect()}
-    return [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root)
-            for run_ts in runs if run_ts not in blocked]
+    day = L.seoul_date("run_ts")
+    touched = batch.where(F.col("run_kind") == "daily").select(day.alias("day")).distinct()
+    polls = staged.where(F.col("run_kind") == "daily").join(touched, day == F.col("day"), "left_semi")
+    runs = sorted(r[0] for r in polls.select("run_ts").distinct().collect())
+    # one job gates every run of these days; only runs that pass are applied, in run order
+    blocked = {r[0] for r in L.completeness_gate(polls).select("run_ts").distinct().collect()}
+    passed = [run_ts for run_ts in runs if run_ts not in blocked]
+    if passed:
+        FS.replace_partitions(spark.createDataFrame([], RAW_SCHEMA), raw_root, "created_date",
+                              sorted({PL.run_day(run_ts) for run_ts in passed}))
+    return [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root) for run_ts in passed]
 
 
 def start_ingest_stream(response_stream: DataFrame, base_raw: DataFrame, stage_root: str, raw_root: str,

@@ -34,9 +34,13 @@ def start_report_refresh(raw_stream: DataFrame, inputs: Callable[[DataFrame], K.
     return writer.start()
 
 
-def full_inputs(raw: DataFrame, iso: DataFrame, income: DataFrame, register: DataFrame,
+def full_inputs(read_raw: Callable[[], DataFrame], iso: DataFrame, income: DataFrame, register: DataFrame,
                 as_of: str) -> Callable[[DataFrame], K.Inputs]:
-    """Inputs over the whole stored tables, whatever the batch holds."""
+    """Inputs over the whole stored tables, whatever the batch holds.
+
+    The raw table is opened anew for each batch, as an open one keeps its list of files.
+    """
     def build(batch: DataFrame) -> K.Inputs:
+        raw = read_raw()
         return PL.report_inputs(batch.sparkSession, raw, A.build_analytics(raw), iso, income, register, as_of)
     return build

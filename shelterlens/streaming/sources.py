@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelterlens.sources.tables import read_table
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` under ``root`` (``<name>.parquet`` or a folder of parts).
+    """Stream the files of table ``name`` under ``root``: one file ``<name>.parquet``, or a folder of parts.
 
-    The schema is taken from the stored table, as a file stream needs one.
+    The schema is taken from the stored table, as a file stream needs one. The path
+    is a pattern that fits this one name, since a stream takes a plain path for a folder.
     """
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(os.path.join(root, f"{name}.parque[t]"))
 
 
 def stream_folder(spark: SparkSession, folder: str, like: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:

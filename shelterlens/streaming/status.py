@@ -1,11 +1,10 @@
 """Streaming change capture: each arriving daily snapshot appends its state changes.
 
-The history table is the only state. Every micro-batch replays its snapshot
-days against the history before its first day and replaces the history
-partitions from that day on, so a replayed batch or a restart rewrites the
-same partitions with the same rows. A snapshot day older than what the
-history already holds (a late or corrected landing) triggers a rebuild from
-that day, re-reading the landed snapshots to replay the later days too.
+The history table is the only state. A micro-batch only tells which snapshot
+days changed: these days, and the later ones the history already holds, are
+read again from the landed snapshots and replayed against the history before
+them. So a day that arrives in several batches, a late or corrected landing, a
+replayed batch and a restart all give the same partitions.
 """
 
 from __future__ import annotations
@@ -34,9 +33,9 @@ def apply_snapshots(batch: DataFrame, base_history: DataFrame, history_root: str
     first = days[0]
     written = FS.read_partitioned(spark, history_root, STATUS_SCHEMA)
     held = sorted(r[0] for r in written.select("stateUpdateDt").distinct().collect())
-    redo_later = bool(held) and held[-1] > first + dt.timedelta(days=1)
-    source = landed() if (redo_later and landed is not None) else batch
-    states = SN.snapshot_states(source.where(F.col("snapshot_date") >= F.lit(first)))
+    last = max([days[-1], *(d - dt.timedelta(days=1) for d in held)])
+    source = landed() if landed is not None else batch
+    states = SN.snapshot_states(source.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))))
     history = PL.history_table(spark, base_history, history_root)
     appended = PL.cut_lineage(C.rebuild_history(history, states, first))
     replaced = {r[0] for r in appended.select("stateUpdateDt").distinct().collect()}
@@ -49,7 +48,7 @@ def apply_snapshots(batch: DataFrame, base_history: DataFrame, history_root: str
 def start_status_stream(snapshot_stream: DataFrame, base_history: DataFrame, history_root: str, checkpoint: str,
                         landed: Callable[[], DataFrame] | None = None, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Start the change-capture stream; ``landed`` re-reads all landed snapshots for rebuilds."""
+    """Start the change-capture stream; ``landed`` reads all snapshots landed so far."""
     writer = (snapshot_stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, _id: apply_snapshots(df, base_history, history_root, landed)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
