@@ -1,0 +1,146 @@
+"""Operators on single documents and sources, against plain versions of the same rules."""
+
+from __future__ import annotations
+
+import os
+import random
+import re
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from shelterlens.llm import curve_packing, host_rules, line_dedup, quality_votes, source_mix, token_counts
+from shelterlens.llm.store import WORD
+
+from samples import odd_documents
+
+FOLDER = os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    return odd_documents(spark)
+
+
+def test_measures_and_verdicts(spark, odd_docs):
+    got = host_rules.judge(host_rules.measure(odd_docs.withColumnRenamed("kept", "other"))).collect()
+    assert len(got) == odd_docs.count()
+    for row in got:
+        text = row.text or ""
+        words, lines = re.findall(WORD, text), [x for x in text.split("\n") if re.search(WORD, x)]
+        runs = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        repeated = {k for i in range(len(words) - 7) if runs[tuple(words[i:i + 8])] > 1 for k in range(i, i + 8)}
+        assert tuple(row.measures) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+                                       len(lines), len(lines) - len(set(lines)), len(repeated))
+        assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+    assert {r.doc_id for r in got if r.kept} == {*range(1, 10), 14}
+    assert host_rules.keep_good(odd_docs).columns == odd_docs.columns
+    assert host_rules.keep_good(odd_docs.limit(0)).count() == 0
+
+
+def test_a_domain_with_a_bad_habit_is_judged_strictly(spark):
+    mild = " ".join(["word"] + [f"w{i}" for i in range(30)]) + " # # # #"  # more than a tenth, less than a third
+    clean = " ".join(f"c{i}" for i in range(30))
+    rows = [(i, mild, "bad") for i in range(30)] + [(100, mild, "good"), (101, clean, "bad")]
+    rows += [(200 + i, clean, "good") for i in range(30)] + [(300 + i, clean, f"d{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id for r in host_rules.keep_good(docs).collect()}
+    assert kept == {100, 101, *range(200, 230), *range(300, 305)}
+
+
+def test_token_counts_equal_the_tokenizer(spark, odd_docs):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    for row in token_counts.count_tokens(odd_docs, path).collect():
+        n = len(token_counts.load(path).encode(row.text or "", add_special_tokens=False).ids)
+        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len((row.text or "").encode()), n, n > 1024)
+
+
+def test_pieces_put_the_documents_together_again(spark, odd_docs):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    docs = odd_docs.distinct()
+    pieces = curve_packing.pack(docs, path, length=256).collect()
+    for row in docs.collect():
+        own = sorted((p.start, p) for p in pieces if p.doc_id == row.doc_id)
+        ids = np.frombuffer(b"".join(p.ids for _, p in own), "<u4").tolist()
+        assert ids == token_counts.load(path).encode(row.text or "", add_special_tokens=False).ids + [2]
+        assert all(p.doc_tokens == len(ids) and p.length == len(p.ids) // 4 for _, p in own)
+    sizes = Counter()
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == sizes[p.sequence_id]
+        sizes[p.sequence_id] += p.length
+    assert all(n <= 256 and n & (n - 1) == 0 for n in sizes.values())
+
+
+def test_the_curve_visits_neighbouring_cells():
+    cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
+    keys = curve_packing.hilbert_keys(cells, bits=3)
+    assert sorted(keys) == list(range(512))
+    assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+def _targets(sizes: dict, weights=(5, 2, 1), share=1.5, epochs=2):
+    weight = {s: weights[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    fixed, words = {}, share * sum(sizes.values())
+    while True:
+        free = [s for s in sizes if s not in fixed]
+        part = {s: (words - sum(fixed.values())) * weight[s] / sum(weight[f] for f in free) for s in free}
+        over = [s for s in free if part[s] > epochs * sizes[s]]
+        if not over:
+            return fixed | part
+        fixed |= {s: epochs * sizes[s] for s in over}
+
+
+def test_sources_come_near_their_targets(spark, odd_docs):
+    rng = random.Random(2)
+    rows = [(i, "w " * rng.randint(1, 60), f"s{min(i % 9, 5)}" if i % 11 else None) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = source_mix.mix(docs).collect()
+    sizes = Counter()
+    for row in got:
+        sizes[row.source] += len(row.text.split())
+    for source, target in _targets(sizes).items():
+        mine = [r for r in got if r.source == source]
+        assert abs(mine[0].target - target) < 1e-6
+        assert abs(sum(r.copies * len(r.text.split()) for r in mine) - target) <= 60
+    assert max(r.copies for r in got) == 2
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, source_mix.mix(docs.repartition(7)).collect()), key=repr)
+    assert source_mix.mix(odd_docs).count() == odd_docs.count()
+    assert source_mix.repeat(odd_docs.limit(0)).columns == odd_docs.columns
+
+
+def test_votes_tell_junk_from_prose(spark, odd_docs):
+    prose = [r.text for r in odd_docs.where("doc_id < 9").distinct().collect()]
+    rng = random.Random(3)
+    mixed = [" ".join(rng.sample(t.split(), 40)) for t in prose for _ in range(12)]
+    junk = [" ".join(w + rng.choice(["###", "!!!", "$$"]) for w in t.split()[:30]) for t in mixed]
+    loops = [" ".join([t.split()[0]] * 12 + [t.split()[1]] * 12) for t in mixed]
+    texts, labels = mixed + junk + loops, [1] * len(mixed) + [0] * 2 * len(mixed)
+    held = np.arange(len(texts)) % 4 == 0
+    voters = quality_votes.Voters.fit([t for t, h in zip(texts, held) if not h], [x for x, h in zip(labels, held) if not h])
+    scores = voters.score([t for t, h in zip(texts, held) if h])
+    right = (scores >= 0.3) == (np.array(labels)[held] == 1)
+    assert right.mean() > 0.95
+    scored = quality_votes.score(odd_docs, voters)
+    assert scored.where("score between 0 and 1 and predicted in (0, 1)").count() == odd_docs.count()
+
+
+def test_one_occurrence_of_a_line_stays(spark):
+    long = "the quick brown fox jumps over the lazy dog while seven wizards mix strong potions in the old tower room"
+    rows = [(1, f"First own line of this text.\n{long}.\nshort line"), (2, f"{long}, 2024!\nshort line\nSecond own line of that text."),
+            (3, f"Third line that stands here only.\n{long.replace('wizards', 'witches')}"), (4, None), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got[1] == rows[0][1]
+    assert got[2] == "short line\nSecond own line of that text."
+    assert got[3].startswith("Third line that stands here only.")
+    assert got[4] is None and got[5] == ""
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_similar_lines_are_linked(spark):
+    words = [f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(90)]
+    variants = [" ".join(words[:k] + ["changed"] + words[k + 1:]) for k in range(30, 60)]
+    docs = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
+    left = line_dedup.drop_repeated_lines(docs).where("text != ''").count()
+    assert left <= len(variants) // 2
