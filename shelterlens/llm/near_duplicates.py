@@ -8,8 +8,7 @@
 3. In each band bucket every member is compared with the bucket's smallest id. The
    links found join most of a large group of copies without comparing all pairs.
 4. Members that are still apart from their bucket's smallest id are compared with
-   all members outside their own component: in blocks, by their signatures; pairs
-   that may reach the threshold go on.
+   all members outside their own component, in blocks.
 5. Every pair is confirmed on the full shingle sets before it becomes a link, and
    components of links are the groups.
 """
@@ -86,30 +85,43 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: int = SIMILARITY) ->
     return with_texts.mapInPandas(linked, pairs.schema)
 
 
-def _alike(part: pd.DataFrame, similarity: int) -> pd.DataFrame:
-    """Pairs of one block, outsiders with members of other components, that may be similar enough.
+def shingle_bytes(texts: DataFrame) -> DataFrame:
+    """(id, shingles): the sorted distinct shingle hashes of each text, as bytes."""
+    def convert(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"id": part["id"], "shingles": [x.tobytes() for x in shingle_sets(list(part["text"]))]})
+
+    return texts.mapInPandas(convert, T.StructType([texts.schema["id"], T.StructField("shingles", T.BinaryType())]))
+
+
+def _link(part: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Links in one block, of outsiders with members of other components.
 
-    A pair that shares several buckets is reported in the first of them only.
+    Signatures rule out most pairs, the full sets confirm the rest. A pair that shares
+    several buckets is looked at in the first of them only.
     """
     probes, targets = part[part["probe"]], part[~part["probe"]]
     if not len(probes) or not len(targets):
         return pd.DataFrame({"a": part["id"][:0], "b": part["id"][:0]})
     marks = np.frombuffer(b"".join(targets["sketch"]), np.uint8).reshape(-1, SLOTS)
-    ids, groups, sizes = (targets[c].to_numpy() for c in ("id", "component", "n_shingles"))
-    bands, bucket, found = np.stack(targets["bands"]), part["bucket"].iloc[0], []
-    for one, group, size, keys, sketch in zip(
-            *(probes[c] for c in ("id", "component", "n_shingles", "bands", "sketch")), strict=True):
-        fits = (groups != group) & (100 * np.minimum(sizes, size) >= similarity * np.maximum(sizes, size))
-        rows = np.flatnonzero(fits)
+    ids, groups = targets["id"].to_numpy(), targets["component"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in targets["shingles"]]
+    sizes, bands, bucket, found = np.array([len(x) for x in sets]), np.stack(targets["bands"]), part["bucket"].iloc[0], []
+    for one, group, keys, sketch, shingles in zip(
+            *(probes[c] for c in ("id", "component", "bands", "sketch", "shingles")), strict=True):
+        own = np.frombuffer(shingles, np.uint64)
+        fits = 100 * np.minimum(sizes, len(own)) >= similarity * np.maximum(sizes, len(own))
+        rows = np.flatnonzero(fits & (groups != group))
         rows = rows[(marks[rows] == np.frombuffer(sketch, np.uint8)).mean(axis=1) >= LEAST_AGREEMENT]
-        first = (bands[rows] == keys).argmax(axis=1)
-        others = ids[rows[keys[first] == bucket]]
-        found.append(pd.DataFrame({"a": np.minimum(others, one), "b": np.maximum(others, one)}))
-    return pd.concat(found)
+        for row in rows[keys[(bands[rows] == keys).argmax(axis=1)] == bucket]:
+            common = len(np.intersect1d(sets[row], own, assume_unique=True))
+            if 100 * common >= similarity * (len(own) + sizes[row] - common):
+                found.append((one, ids[row]))
+    return pd.DataFrame(found, columns=["a", "b"])
 
 
-def still_apart(shared: DataFrame, groups: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of one bucket, in different components so far, whose signatures are alike.
+def links_apart(shared: DataFrame, groups: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
+    """Links between members of one bucket that are in different components so far.
 
     ``shared`` holds (bucket, id, pivot). All members were compared with the pivot,
     so one end of a pair left to compare lies outside the pivot's component.
@@ -126,14 +138,14 @@ def still_apart(shared: DataFrame, groups: DataFrame, signed: DataFrame, similar
     rows = keep(rows.join(counts, "bucket"), "near-duplicates").join(signed, "id")
     own = F.abs(F.xxhash64("id"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["bucket", "id", "component", "n_shingles", "bands", "sketch"]
+    columns = ["bucket", "id", "component", "bands", "sketch", "shingles"]
     targets = rows.select(*columns, F.lit(False).alias("probe"), (own % F.col("target_blocks")).cast("int").alias("t"),
                           every("probe_blocks").alias("p"))
     probes = rows.where("outside").select(*columns, F.lit(True).alias("probe"), every("target_blocks").alias("t"),
                                           (own % F.col("probe_blocks")).cast("int").alias("p"))
     kind = shared.schema["id"].dataType.simpleString()
     return (targets.union(probes).groupBy("bucket", "t", "p").applyInPandas(
-        lambda part: _alike(part, similarity), f"a {kind}, b {kind}").distinct())
+        lambda part: _link(part, similarity), f"a {kind}, b {kind}").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -162,8 +174,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = keep(confirm(pairs, texts, similarity), "near-duplicates")
 
-    apart = still_apart(shared, components(links), firsts.select("id", "n_shingles", "bands", "sketch"), similarity)
-    more = confirm(keep(apart, "near-duplicates"), texts, similarity)
+    whole = firsts.select("id", "bands", "sketch").join(keep(shingle_bytes(texts), "near-duplicates"), "id")
+    more = keep(links_apart(shared, components(links), whole, similarity), "near-duplicates")
     groups = components(copies.union(links).union(more))
     component = F.coalesce("component", "id")
     return (signed.join(groups.withColumnRenamed("node", "id"), "id", "left")
