@@ -63,7 +63,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_at", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda a, i: F.struct((a["n"] + i + WINDOW - F.greatest(i, a["end"])).alias("n"), (i + WINDOW).alias("end")),
         lambda a: a["n"])
-    long = lambda c, name: c.cast("long").alias(name)
+    long = lambda c, name: c.cast("long").alias(name)
     return found.select(*columns, F.struct(
         long(F.size("_words"), "n_words"), long(F.length(F.array_join("_words", "")), "word_chars"),
         long(F.col("_symbols"), "n_symbols"), long(F.size("_lines"), "n_lines"),

@@ -137,7 +137,7 @@ def links_apart(shared: DataFrame, groups: DataFrame, signed: DataFrame, similar
                       F.ceil(F.col("outsiders") / BLOCK).cast("int").alias("probe_blocks")))
     rows = keep(rows.join(counts, "bucket"), "near-duplicates").join(signed, "id")
     own = F.abs(F.xxhash64("id"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ["bucket", "id", "component", "bands", "sketch", "shingles"]
     targets = rows.select(*columns, F.lit(False).alias("probe"), (own % F.col("target_blocks")).cast("int").alias("t"),
                           every("probe_blocks").alias("p"))

@@ -104,7 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     rows = rows.where(F.size("vector") == F.lit(sizes["d"]))
     shards, groups = -(-sizes["n"] // SHARD) or 1, -(-sizes["asking"] // TOGETHER) or 1
     spread = F.abs(F.xxhash64("id"))
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asking = rows.where("asks").select("id", "vector", (spread % groups).cast("int").alias("g"), each(shards).alias("s"))
     held = rows.select("id", "vector", (spread % shards).cast("int").alias("s"), each(groups).alias("g"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -64,7 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", unliste
     if expanded is None:
         found = urls.select("_url", F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("listed"))
     else:
-        short = lambda c: F.substring(c, 1, 8)  # four bytes as hexadecimal digits
+        short = lambda c: F.substring(c, 1, 8)  # four bytes as hexadecimal digits
         matched = (expanded.join(rules, short(F.col("_digest")) == short(F.col("digest")))
                    .where("_digest = digest"))
         order = F.struct(F.length("rule").alias("n"), (F.col("verdict") == "block").alias("b"), "rule", "verdict")
