@@ -333,7 +333,7 @@ def daily_notice_ingest(spark: SparkSession, tables_dir: str, run_ts: dt.datetim
     """Gate, archive and append one daily run; returns the rows appended to the raw table."""
     run = new_run_dir(spark, "daily_notice_ingest")
     raw_root = os.path.join(run, "animal_info")
-    PL.run_daily_ingest(spark, T.notice_responses(spark, tables_dir), T.animal_info(spark, tables_dir), run_ts,
+    PL.run_daily_ingest(spark, T.all_responses(spark, tables_dir), T.animal_info(spark, tables_dir), run_ts,
                         raw_root, os.path.join(run, "snapshots"))
     return FS.read_partitioned(spark, raw_root, RAW_SCHEMA).select(*RAW_COLUMNS)
 
@@ -429,8 +429,9 @@ def notice_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the response log through the daily load; returns every row the stream appended."""
     run = new_run_dir(spark, "notice_ingest_stream")
     raw_root = os.path.join(run, "animal_info")
+    log, repolls = (ST_SOURCES.stream_table(spark, tables_dir, name) for name in ("notice_responses", "notice_repolls"))
     query = ST_INGEST.start_ingest_stream(
-        ST_SOURCES.stream_table(spark, tables_dir, "notice_responses"), T.animal_info(spark, tables_dir),
+        log.unionByName(repolls), T.animal_info(spark, tables_dir),
         os.path.join(run, "staged_responses"), raw_root, os.path.join(run, "snapshots"),
         os.path.join(run, "checkpoint"))
     query.awaitTermination()

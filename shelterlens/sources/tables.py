@@ -36,6 +36,11 @@ def notice_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "notice_responses")
 
 
+def all_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The response log with the later polls of its pages."""
+    return notice_responses(spark, root).unionByName(read_table(spark, root, "notice_repolls"))
+
+
 def iso_kr(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "iso_kr")
 
@@ -48,7 +53,7 @@ def animal_register(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "animal_register")
 
 
-TABLES = ["animal_info", "animal_status", "notice_snapshots", "notice_responses", "iso_kr",
+TABLES = ["animal_info", "animal_status", "notice_snapshots", "notice_responses", "notice_repolls", "iso_kr",
           "family_income_info", "animal_register"]
 
 
