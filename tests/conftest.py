@@ -49,6 +49,9 @@ def duck(tables_dir: str):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    repolls = os.path.join(tables_dir, "notice_repolls.parquet")
+    if os.path.exists(repolls):
+        con.execute(f"CREATE VIEW all_responses AS SELECT * FROM notice_responses UNION ALL SELECT * FROM '{repolls}'")
     return con
 
 
