@@ -12,18 +12,17 @@ import argparse
 import inspect
 import sys
 
-from shelterlens.plans import jobs
+from shelterlens.plans import backfill, compaction, fetch_runs, jobs, refresh, sql_reports
 
 
 def available_jobs() -> dict:
-    """Public job functions of ``shelterlens.plans.jobs`` taking (spark, tables_dir)."""
+    """Public job functions of the modules in ``shelterlens.plans``, taking (spark, tables_dir)."""
     out = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
-            continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "tables_dir"]:
-            out[name] = fn
+    for module in (jobs, backfill, compaction, fetch_runs, refresh, sql_reports):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+                out[name] = fn
     return out
 
 

@@ -18,6 +18,8 @@ from shelterlens.operators.reports import IN_CARE_LISTING_SQL as _LISTING
 COLLECTIONS = {D.DOG: "dog", D.CAT: "cat"}
 DOC_PREFIX = "공고번호_"  # document id prefix: "notice number_" + id
 PAGE_SIZE = 10
+#: What a listing card shows besides the photo, breed, shelter and day.
+CARD_FIELDS = ["kindCd", "colorCd", "age", "weight", "sexCd", "specialMark", "careAddr"]
 
 
 def order_key() -> Column:
@@ -36,10 +38,11 @@ def listing_documents(listing: DataFrame) -> DataFrame:
     """One document per (collection, notice) from listing rows (dogs and cats).
 
     ``happenDt`` is the notice's greatest among its rows; the other fields
-    come from the row holding the greatest (happenDt, popfile, kindSpcs, careNm).
+    come from the row holding the greatest (happenDt, popfile, kindSpcs, careNm),
+    then the greatest remaining card fields.
     """
     coll = F.when(F.col("kindCd") == D.DOG, F.lit("dog")).when(F.col("kindCd") == D.CAT, F.lit("cat"))
-    best = F.max(F.struct("happenDt", "popfile", "kindSpcs", "careNm")).alias("b")
+    best = F.max(F.struct("happenDt", "popfile", "kindSpcs", "careNm", *CARD_FIELDS)).alias("b")
     docs = (listing.withColumn("collection", coll).where(F.col("collection").isNotNull())
             .groupBy("collection", "desertionNo").agg(best))
     return docs.select(
@@ -49,7 +52,7 @@ def listing_documents(listing: DataFrame) -> DataFrame:
         F.col("b.happenDt").alias("happenDt"),
         F.date_format("b.happenDt", "yyyy-MM-dd").alias("happen_dt"),
         F.col("b.popfile").alias("popfile"), F.col("b.kindSpcs").alias("kindSpcs"),
-        F.col("b.careNm").alias("careNm"),
+        F.col("b.careNm").alias("careNm"), *[F.col(f"b.{c}").alias(c) for c in CARD_FIELDS],
     )
 
 

@@ -273,12 +273,13 @@ def validate_snapshot(spark: SparkSession, snapshots: DataFrame, quarantine_path
 
 # ---------------------------------------------------------------- publishing
 
-LISTING_BODY = ["doc_id", "desertionNo", "happen_dt", "popfile", "kindSpcs", "careNm"]
+LISTING_BODY = ["doc_id", "desertionNo", "happen_dt", "popfile", "kindSpcs", "careNm", *P.CARD_FIELDS]
 
 LISTING_DOC_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("desertionNo", T.LongType()),
     T.StructField("happen_dt", T.StringType()), T.StructField("popfile", T.StringType()),
     T.StructField("kindSpcs", T.StringType()), T.StructField("careNm", T.StringType()),
+    *[T.StructField(c, T.LongType() if c == "age" else T.StringType()) for c in P.CARD_FIELDS],
     T.StructField("collection", T.StringType()),
 ])
 
@@ -291,7 +292,7 @@ def publish_listing(spark: SparkSession, analytics: DataFrame, raw: DataFrame, a
     collections under ``root`` are untouched, and every file holds at most
     ``batch_size`` documents.
     """
-    docs = P.listing_documents(R.in_care_listing(analytics, raw, as_of))
+    docs = cut_lineage(P.listing_documents(R.in_care_listing(analytics, raw, as_of)))
     for name in P.COLLECTIONS.values():
         one = docs.where(F.col("collection") == name).select("collection", *LISTING_BODY)
         W.replace_collection(one, root, name, batch_size)
