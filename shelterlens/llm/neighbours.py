@@ -74,6 +74,8 @@ def search(left: pd.DataFrame, right: pd.DataFrame, k: int = NEIGHBOURS) -> pd.D
         ids = right["id"].to_numpy()
         for one, query, mask in zip(left["id"], queries, Index(vectors).candidates(queries), strict=True):
             rows = np.flatnonzero(mask & (ids != one))
+            if len(rows) < k:  # the visited buckets hold too few, so the whole shard is ranked
+                rows = np.flatnonzero(ids != one)
             scores = (vectors[rows] * query).sum(axis=1)
             if len(rows) > k:
                 best = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shelterlens.llm import main_text, neighbours, url_filter
@@ -65,3 +66,13 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         hits += len({i for _, i, _ in mine} & set(best))
     assert hits >= 0.9 * 20 * 30 and len(got) == 600
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_tables_give_all_their_vectors():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(15, 24))
+    vectors[8:] -= 2 * vectors[:7]  # many point away from each other
+    vectors[0] *= 1000  # and one is far longer than the rest
+    rows = pd.DataFrame({"id": range(15), "vector": list(vectors)})
+    found = neighbours.search(rows, rows)
+    assert found.groupby("query_id")["vec_id"].nunique().tolist() == [14] * 15
