@@ -143,4 +143,4 @@ def test_similar_lines_are_linked(spark):
     variants = [" ".join(words[:k] + ["changed"] + words[k + 1:]) for k in range(30, 60)]
     docs = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
     left = line_dedup.drop_repeated_lines(docs).where("text != ''").count()
-    assert left <= len(variants) // 2
+    assert left == 1
