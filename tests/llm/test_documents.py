@@ -144,3 +144,12 @@ def test_similar_lines_are_linked(spark):
     docs = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
     left = line_dedup.drop_repeated_lines(docs).where("text != ''").count()
     assert left == 1
+
+
+def test_variants_are_found_among_many_lines_with_one_opening(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 16)
+    name = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:03}")
+    opening = "extraordinarily comprehensive announcements concerning international transportation"
+    texts = [f"{opening} {' '.join(name(i) + x for x in 'klmnopq')} {end}" for i in range(60) for end in ("yes", "no")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(docs).where("text != ''").count() == 60
