@@ -146,6 +146,35 @@ def test_similar_lines_are_linked(spark):
     assert left == 1
 
 
+def _distance(a: list, b: list) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_variants_are_found_wherever_they_differ(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9)))
+    opening, lines = [word() for _ in range(8)], []
+    for n in [7, 9, 13, 14, 20, 27, 40, 60] * 5:
+        line = (opening if n > 13 and rng.random() < 0.5 else []) + [word() for _ in range(n)]
+        variant = list(line)
+        for at in [0, len(line) - 1, *rng.sample(range(1, len(line) - 1), 5)][:15 * len(line) // 100]:
+            variant[at] = word()
+        lines += [line, variant, [*line[1:], word()]]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            most = 15 * max(len(a), len(b)) // 100
+            if group[i] != group[j] and len(set(a) & set(b)) >= len(set(a)) - most and _distance(a, b) <= most:
+                group = [group[j] if g == group[i] else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(docs).where("text != ''").count() == len(set(group)) < len(lines) / 2
+
+
 def test_variants_are_found_among_many_lines_with_one_opening(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 16)
     name = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:03}")
