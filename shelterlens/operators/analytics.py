@@ -20,14 +20,14 @@ from shelterlens.schemas import ANALYTICS_COLUMNS, NOTICE_FIELDS
 DECODE_INPUT = [c for c in NOTICE_FIELDS if c not in ("filename", "popfile", "careTel")]
 
 
-def decode_notices(raw: DataFrame) -> DataFrame:
-    """Project raw notice rows onto the 24 decoded analytics columns.
+def decode_notices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project raw notice rows onto the 24 decoded analytics columns, and the columns to ``keep`` after them.
 
     Every decoder reads the raw column, even where the output reuses its name
     (``kindCd``, ``age``, ``processState``). The birth year is decoded once in
     its own projection and reused by ``birth`` and ``age``.
     """
-    staged = raw.select(*DECODE_INPUT, D.birth_year("age").alias("__birth"))
+    staged = raw.select(*DECODE_INPUT, D.birth_year("age").alias("__birth"), *keep)
     return staged.select(
         "desertionNo", "happenDt", "happenPlace",
         D.kind_species("kindCd").alias("kindCd"),
@@ -41,7 +41,7 @@ def decode_notices(raw: DataFrame) -> DataFrame:
         D.end_state("processState").alias("endState"),
         "sexCd", "neuterYn", "specialMark", "careNm", "careAddr", "orgNm", "chargeNm",
         F.col("officetel").alias("officeTel"),
-        "noticeComment",
+        "noticeComment", *keep,
     )
 
 

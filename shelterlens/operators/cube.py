@@ -10,7 +10,7 @@ never confused with a rolled-up column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlens.functions import decode as D
@@ -51,6 +51,23 @@ def report_counts(analytics: DataFrame) -> DataFrame:
         F.count_if(F.col("endState").isNotNull()).alias("closed"), F.count("age").alias("with_age"))
 
 
+def day_counts(raw: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """Raw rows per happen day, and those in care. ``copies`` tells how many rows one stands for."""
+    n = copies if isinstance(copies, Column) else F.lit(copies)
+    return raw.groupBy("happenDt").agg(F.sum(n).cast("bigint").alias("n"),
+                                       F.sum(F.when(F.col("processState") == D.IN_CARE, n).otherwise(0)).cast("bigint").alias("in_care"))
+
+
+def latest_day_count(days: DataFrame) -> DataFrame:
+    dated = days.where(F.col("happenDt").isNotNull())
+    return dated.agg(F.coalesce(F.max_by("n", "happenDt"), F.lit(0)).cast("bigint").alias("cnt"))
+
+
+def in_care_count(days: DataFrame, as_of) -> DataFrame:
+    recent = days.where(F.col("happenDt") >= F.add_months(F.lit(as_of).cast("date"), -1))
+    return recent.agg(F.coalesce(F.sum("in_care"), F.lit(0)).cast("bigint").alias("cnt"))
+
+
 def _set(cube: DataFrame, name: str) -> DataFrame:
     return cube.where(F.col("gid") == _gid(SETS[name]))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlens.functions import decode as D
+from shelterlens.operators.analytics import open_recent
 from shelterlens.operators.reports import IN_CARE_LISTING_SQL as _LISTING
 
 COLLECTIONS = {D.DOG: "dog", D.CAT: "cat"}
@@ -56,6 +57,16 @@ def listing_documents(listing: DataFrame) -> DataFrame:
     )
 
 
+def listing_keys(analytics: DataFrame, as_of) -> DataFrame:
+    """(collection, desertionNo, happenDt) of every listing document, as ``listing_documents`` orders them.
+
+    Pages are cut by these columns alone, so the photos, which every raw copy has, aren't joined.
+    """
+    coll = F.when(F.col("kindCd") == D.DOG, F.lit("dog")).otherwise(F.lit("cat"))
+    return (open_recent(analytics, as_of, list(COLLECTIONS)).where("desertionNo is not null")
+            .groupBy(coll.alias("collection"), "desertionNo").agg(F.max("happenDt").alias("happenDt")))
+
+
 def nth_row_key(docs: DataFrame, n: int, exact: bool = True) -> Column:
     """Scalar subquery: order key of the ``n``-th row (or of the last, if ``exact`` is False)."""
     top = docs.orderBy(*_desc()).limit(n).select(order_key().alias("k"))

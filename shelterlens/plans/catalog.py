@@ -13,13 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelterlens.operators import cube as CB
-from shelterlens.operators import reports as R
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables a report may read: the raw table, the per-grouping counts and the dimensions."""
-    raw: DataFrame
+    """Tables a report may read: raw rows per happen day, the per-grouping counts and the dimensions."""
+    days: DataFrame
     counts: DataFrame
     iso: DataFrame
     income: DataFrame
@@ -41,8 +40,8 @@ def _by_count_then(*keys: str) -> list[tuple[str, bool]]:
 
 
 CATALOG: list[Report] = [
-    Report("latest_day_count", lambda t: R.latest_day_count(t.raw), [("cnt", False)]),
-    Report("in_care_count", lambda t: R.in_care_count(t.raw, t.as_of), [("cnt", False)]),
+    Report("latest_day_count", lambda t: CB.latest_day_count(t.days), [("cnt", False)]),
+    Report("in_care_count", lambda t: CB.in_care_count(t.days, t.as_of), [("cnt", False)]),
     Report("outcome_counts", lambda t: CB.outcome_counts(t.counts), _by_count_then("endState")),
     Report("outcome_share_by_infancy", lambda t: CB.outcome_share_by_infancy(t.counts),
            [("lt60Day", False), ("count", True), ("endState", False)]),

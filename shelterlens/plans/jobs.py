@@ -23,6 +23,7 @@ from shelterlens.operators import quality as Q
 from shelterlens.operators import reports as R
 from shelterlens.operators import reshape as S
 from shelterlens.plans import pipelines as PL
+from shelterlens.plans.listings import listing_chunks
 from shelterlens.schemas import NOTICE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STATUS_SCHEMA
 from shelterlens.session import new_run_dir
 from shelterlens.sinks import files as FS
@@ -276,7 +277,7 @@ def snapshot_change_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- listing
 
 def _listing_docs(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return P.listing_documents(in_care_listing(spark, tables_dir, as_of))
+    return P.listing_keys(_versions(spark, tables_dir), as_of)
 
 
 def listing_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,12 +391,13 @@ def in_care_listing_publish(spark: SparkSession, tables_dir: str, as_of: str = R
 
 
 def chunked_report_export(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Write every report as JSON chunks; returns the chunks of the per-authority outcome report."""
+    """Write every report and both in-care listings as JSON chunks; returns the chunks of the per-authority outcome report."""
     root = os.path.join(new_run_dir(spark, "chunked_report_export"), "documents")
     raw = T.animal_info(spark, tables_dir)
     inputs = PL.report_inputs(spark, raw, A.build_analytics(raw), T.iso_kr(spark, tables_dir),
                               T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of)
     PL.export_chunked_reports(spark, inputs, root)
+    listing_chunks(R.in_care_listing(A.build_analytics(raw), raw, as_of)).write.parquet(os.path.join(os.path.dirname(root), "listings"))
     return spark.read.parquet(os.path.join(root, "report=outcome_by_org"))
 
 
@@ -449,18 +451,18 @@ def _report_inputs(spark: SparkSession, tables_dir: str, analytics: DataFrame, a
 def report_documents(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Publish every catalog report as one ordered JSON document; returns (doc_id, body) per report."""
     root = os.path.join(new_run_dir(spark, "report_documents"), "documents")
-    PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, _versions(spark, tables_dir), as_of), root)
+    raw, versions = T.animal_info(spark, tables_dir), _versions(spark, tables_dir)
+    PL.publish_report_documents(spark, _report_inputs(spark, tables_dir, versions, as_of), root)
+    PL.publish_listing(spark, versions, raw.groupBy("desertionNo").agg(F.max("popfile").alias("popfile")), as_of,
+                       os.path.join(os.path.dirname(root), "collections"))
     return spark.read.parquet(root).select("doc_id", "body")
 
 
 def report_refresh_stream(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Stream the raw table; each arrival republishes every report document. Returns the documents."""
+    """Stream the raw table; each arrival republishes every report from stored counts. Returns the documents."""
     run = new_run_dir(spark, "report_refresh_stream")
-    root = os.path.join(run, "documents")
-    inputs = ST_REPORTS.full_inputs(lambda: T.animal_info(spark, tables_dir), T.iso_kr(spark, tables_dir),
-                                    T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir),
-                                    as_of)
-    query = ST_REPORTS.start_report_refresh(ST_SOURCES.stream_table(spark, tables_dir, "animal_info"), inputs,
-                                            root, os.path.join(run, "checkpoint"))
+    query = ST_REPORTS.start_report_refresh(
+        ST_SOURCES.stream_table(spark, tables_dir, "animal_info"), os.path.join(run, "store"), T.iso_kr(spark, tables_dir),
+        T.family_income_info(spark, tables_dir), T.animal_register(spark, tables_dir), as_of, run, os.path.join(run, "checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(root).select("doc_id", "body")
+    return spark.read.parquet(os.path.join(run, "documents")).select("doc_id", "body")

@@ -304,7 +304,7 @@ def report_inputs(spark: SparkSession, raw: DataFrame, analytics: DataFrame, iso
                   register: DataFrame, as_of: str) -> K.Inputs:
     """Report inputs with the per-grouping counts computed once (one pass over ``analytics``)."""
     counts = cut_lineage(CB.report_counts(analytics))
-    return K.Inputs(raw=raw, counts=counts, iso=iso, income=income, register=register, as_of=as_of)
+    return K.Inputs(days=cut_lineage(CB.day_counts(raw)), counts=counts, iso=iso, income=income, register=register, as_of=as_of)
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:

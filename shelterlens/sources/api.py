@@ -27,18 +27,22 @@ RESPONSE_SCHEMA = ("request_date string, page_no int, polled_at timestamp, http_
 
 
 def _fetch(url: str, timeout: float, attempts: int):
-    """(status, body, attempts used); status and body are None when every attempt failed."""
+    """(status, body, attempts used) of the first reply with status 200, else of the last error.
+
+    Status and body are None when no attempt was answered.
+    """
+    status = body = None
     for attempt in range(1, attempts + 1):
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                body = resp.read().decode("utf-8", errors="replace")
-                status = getattr(resp, "status", None) or 200
+                status, body = getattr(resp, "status", None) or 200, resp.read().decode("utf-8", errors="replace")
+            if status == 200:
                 return status, body, attempt
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace"), attempt
+            status, body = err.code, err.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, TimeoutError, OSError):
             continue
-    return None, None, attempts
+    return status, body, attempts
 
 
 def _full_page(body: str | None) -> bool:

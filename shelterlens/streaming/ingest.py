@@ -4,8 +4,8 @@ Each micro-batch stages its responses under ``stage_root/batch=<id>`` (a replay
 rewrites the same folder). Then every run day it touched is loaded anew: what
 the day's runs appended before is taken out, and all its runs are applied in run
 order against all staged responses. So a later poll replaces the rows of the one
-before, and a replayed batch or a restart appends nothing twice. A day without a
-run that passes its gate stays as it is.
+before, and a replayed batch or a restart appends nothing twice. A day whose runs
+no longer pass their gate ends up without rows and without an archive.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelterlens.operators import fetchlog as L
 from shelterlens.plans import pipelines as PL
-from shelterlens.schemas import RAW_SCHEMA
+from shelterlens.schemas import NOTICE_TEXT_SCHEMA, RAW_SCHEMA
 from shelterlens.sinks import files as FS
 
 
@@ -34,9 +34,12 @@ def apply_responses(batch: DataFrame, batch_id: int, base_raw: DataFrame, stage_
     # one job gates every run of these days; only runs that pass are applied, in run order
     blocked = {r[0] for r in L.completeness_gate(polls).select("run_ts").distinct().collect()}
     passed = [run_ts for run_ts in runs if run_ts not in blocked]
-    if passed:
-        FS.replace_partitions(spark.createDataFrame([], RAW_SCHEMA), raw_root, "created_date",
-                              sorted({PL.run_day(run_ts) for run_ts in passed}))
+    # What earlier polls of these days had loaded goes first, also where no run passes any more.
+    days = {PL.run_day(run_ts) for run_ts in runs}
+    if days:
+        FS.replace_partitions(spark.createDataFrame([], RAW_SCHEMA), raw_root, "created_date", sorted(days))
+    for day in sorted(days - {PL.run_day(run_ts) for run_ts in passed}):
+        FS.write_snapshot_day(spark.createDataFrame([], NOTICE_TEXT_SCHEMA), archive_root, day)
     return [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root) for run_ts in passed]
 
 

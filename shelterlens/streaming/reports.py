@@ -1,46 +1,43 @@
-"""Streaming report refresh: new raw rows republish every report document.
+"""Streaming report refresh: new raw rows republish every report from stored partial counts.
 
-The stream only signals that the raw table changed; each micro-batch decodes
-the whole table (the reports are over all history) and replaces every report
-document, so replays and restarts leave the same documents.
+Each micro-batch goes into the store of ``streaming.upkeep``, which decodes only rows
+it never saw and keeps their counts. The reports are made from the sums over all batches, so
+publishing costs the same however long the history is. A replayed batch replaces its own
+counts and gives the same documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelterlens.operators import analytics as A
 from shelterlens.plans import catalog as K
 from shelterlens.plans import pipelines as PL
+from shelterlens.streaming import upkeep
 
 
-def republish(inputs: Callable[[DataFrame], K.Inputs], root: str, batch: DataFrame) -> None:
+def republish(batch: DataFrame, batch_id: int, store: str, iso: DataFrame, income: DataFrame, register: DataFrame,
+              as_of: str, root: str) -> None:
+    """Take in a batch, then replace all documents and both in-care listings under ``root``."""
     if batch.isEmpty():
         return
-    PL.publish_report_documents(batch.sparkSession, inputs(batch), root)
+    spark = batch.sparkSession
+    upkeep.take_in(batch, batch_id, store)
+    inputs = K.Inputs(days=upkeep.day_counts(spark, store), counts=PL.cut_lineage(upkeep.report_counts(spark, store)),
+                      iso=iso, income=income, register=register, as_of=as_of)
+    PL.publish_report_documents(spark, inputs, os.path.join(root, "documents"))
+    PL.publish_listing(spark, upkeep.versions(spark, store), upkeep.photos(spark, store), as_of,
+                       os.path.join(root, "collections"))
 
 
-def start_report_refresh(raw_stream: DataFrame, inputs: Callable[[DataFrame], K.Inputs], root: str,
-                         checkpoint: str, available_now: bool = True,
+def start_report_refresh(raw_stream: DataFrame, store: str, iso: DataFrame, income: DataFrame, register: DataFrame,
+                         as_of: str, root: str, checkpoint: str, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """``inputs(batch)`` returns the full tables to report on when a batch of raw rows lands."""
+    """Start the refresh; ``store`` keeps what later batches need of earlier ones."""
     writer = (raw_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: republish(inputs, root, df)))
+              .foreachBatch(lambda df, batch_id: republish(df, batch_id, store, iso, income, register, as_of, root)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=available_now)
     return writer.start()
-
-
-def full_inputs(read_raw: Callable[[], DataFrame], iso: DataFrame, income: DataFrame, register: DataFrame,
-                as_of: str) -> Callable[[DataFrame], K.Inputs]:
-    """Inputs over the whole stored tables, whatever the batch holds.
-
-    The raw table is opened anew for each batch, as an open one keeps its list of files.
-    """
-    def build(batch: DataFrame) -> K.Inputs:
-        raw = read_raw()
-        return PL.report_inputs(batch.sparkSession, raw, A.build_analytics(raw), iso, income, register, as_of)
-    return build

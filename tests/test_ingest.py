@@ -71,6 +71,7 @@ def test_classification(spark):
         (200, None, "malformed", None, None),
         (200, _body({"item": _notice(1, "20230601")}), "malformed", None, None),
         (200, json.dumps({"response": {"header": {}}}), "malformed", None, None),
+        (200, _body("")[:-1] + ', "note": 1, "note": 2}', "empty", 0, False),  # a repeated key is still JSON
         (200, _body(""), "empty", 0, False),
         (200, _body({}), "empty", 0, False),
         (200, _body({"item": []}), "empty", 0, False),

@@ -6,6 +6,7 @@ Response logs and polls built here are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -112,6 +113,20 @@ def test_ingest_stream_applies_a_run_once_complete(spark):
     assert once() == appended
 
 
+def test_a_later_poll_that_breaks_a_loaded_run_takes_its_rows_back(spark):
+    run = new_run_dir(spark, "test_ingest_stream")
+    raw_root, stage, archive = (os.path.join(run, x) for x in ("raw", "stage", "snapshots"))
+    log, base = _log(spark), spark.createDataFrame([], RAW_SCHEMA)
+    SI.apply_responses(log, 0, base, stage, raw_root, archive)
+    assert FS.read_partitioned(spark, raw_root, RAW_SCHEMA).count() > 0
+    assert SN.read_snapshot_csv(spark, archive).count() > 0
+    broken = spark.createDataFrame(
+        [(999, "daily", RUN, "20230620", 1, RUN + dt.timedelta(hours=1), 500, 10, "<html/>")], SCHEMA)
+    SI.apply_responses(broken, 1, base, stage, raw_root, archive)
+    assert FS.read_partitioned(spark, raw_root, RAW_SCHEMA).count() == 0
+    assert not list(glob.glob(archive.removeprefix("file:") + "/**/*.csv", recursive=True))
+
+
 def test_replayed_batches_leave_the_same_tables(spark, sf_small):
     """A micro-batch applied twice (a crash before its commit) changes nothing the second time."""
     run = new_run_dir(spark, "test_replay")
