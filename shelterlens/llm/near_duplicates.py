@@ -31,8 +31,8 @@ from shelterlens.sources.tables import read_table
 
 SLOTS, BAND = 128, 4
 SIMILARITY = 75  # percent
-#: Pairs whose signatures agree in less than this share are over three standard errors below the threshold.
-LEAST_AGREEMENT = 0.62
+#: Pairs whose signatures agree in less than this share are over five standard errors below the threshold.
+LEAST_AGREEMENT = 0.55
 #: Members of a bucket that one task compares with as many others at a time.
 BLOCK = 512
 
