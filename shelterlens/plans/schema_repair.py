@@ -19,18 +19,18 @@ from shelterlens.sources import tables as T
 RUN = ["run_kind", "run_ts"]
 
 
-def reply_items(responses: DataFrame) -> DataFrame:
-    """(run_kind, run_ts, item): every notice of the readable replies, its fields in a map of variants."""
+def reply_items(responses: DataFrame, keep: list[str] = RUN) -> DataFrame:
+    """(keep, item): every notice of the readable replies, its fields in a map of variants."""
     readable = (F.col("http_status") == 200) & ~F.col("body").contains(L.KEY_ERROR_TEXT)
-    listed = L.item_variants(responses.where(readable), [*RUN])
-    return listed.select(*RUN, F.explode("items").alias("v")).select(
-        *RUN, F.try_variant_get("v", "$", "map<string,variant>").alias("item")).where("item is not null")
+    listed = L.item_variants(responses.where(readable), keep)
+    return listed.select(*keep, F.explode("items").alias("v")).select(
+        *keep, F.try_variant_get("v", "$", "map<string,variant>").alias("item")).where("item is not null")
 
 
-def standard_notices(items: DataFrame) -> DataFrame:
+def standard_notices(items: DataFrame, keep: list[str] = RUN) -> DataFrame:
     """The items with the 23 standard fields as text, in their order; absent ones are null."""
     text = [F.try_variant_get(F.col("item")[name], "$", "string").alias(name) for name in NOTICE_FIELDS]
-    return items.select(*RUN, *text)
+    return items.select(*keep, *text)
 
 
 def field_report(items: DataFrame) -> DataFrame:
