@@ -112,7 +112,7 @@ def income_vs_cases(cube: DataFrame, income: DataFrame, n: int = 10) -> DataFram
     avg = income_by_location(income)
     top = avg.orderBy(F.desc("income_avg"), F.asc("location")).limit(n)
     bottom = avg.orderBy(F.asc("income_avg"), F.asc("location")).limit(n)
-    chosen = top.unionByName(bottom).distinct()
+    chosen = top.unionByName(bottom).dropDuplicates(["location"])
     cases = _set(cube, "org").select(F.col("orgNm").alias("location"), F.col("n").alias("caseNum"))
     return (chosen.join(cases, "location", "left")
             .select("location", "income_avg", F.coalesce("caseNum", F.lit(0)).cast("bigint").alias("caseNum")))

@@ -80,6 +80,13 @@ def parse_id(text) -> F.Column:
     return F.when(text.rlike(DIGITS_RE), text.try_cast("bigint"))
 
 
+def unreadable_field() -> F.Column:
+    """The first field of a notice in text form that has a value which doesn't parse: the id or a date. Else null."""
+    checks = [F.when(F.col("desertionNo").isNotNull() & parse_id("desertionNo").isNull(), "desertionNo")]
+    checks += [F.when(F.col(c).isNotNull() & strict_date(F.col(c)).isNull(), c) for c in DATE_FIELDS]
+    return F.coalesce(*checks)
+
+
 def with_validation(snapshot: DataFrame) -> DataFrame:
     """Every snapshot column plus valid, reason, desertion_no and happen_dt (see below)."""
     return validate_snapshot_rows(snapshot, keep_all=True)

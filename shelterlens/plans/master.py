@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterlens.operators.fetchlog import SEOUL_OFFSET_SECONDS, type_notices
-from shelterlens.operators.quality import parse_id, strict_date
+from shelterlens.operators.quality import unreadable_field
 from shelterlens.plans.schema_repair import reply_items, standard_notices
 from shelterlens.schemas import DATE_FIELDS, NOTICE_FIELDS
 from shelterlens.session import new_run_dir
@@ -21,10 +21,8 @@ SIGHTING = ["source", "seen"]
 
 
 def invalid_field() -> Column:
-    """The first field of a notice in text form that doesn't parse: the id, or a date that isn't null. Else null."""
-    checks = [F.when(parse_id("desertionNo").isNull(), "desertionNo")]
-    checks += [F.when(F.col(c).isNotNull() & strict_date(F.col(c)).isNull(), c) for c in DATE_FIELDS]
-    return F.coalesce(*checks)
+    """The first field of a notice in text form that doesn't parse; null for a valid notice. The id must be there."""
+    return F.when(F.col("desertionNo").isNull(), "desertionNo").otherwise(unreadable_field())
 
 
 def text_sightings(snapshots: DataFrame, responses: DataFrame) -> DataFrame:

@@ -115,6 +115,7 @@ class IngestReport:
     new_rows: int = 0
     appended_rows: int = 0
     truncated_pages: int = 0
+    unreadable_rows: int = 0
 
 
 def raw_table(spark: SparkSession, base: DataFrame, raw_root: str) -> DataFrame:
@@ -127,8 +128,8 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, base_raw: DataFr
                      raw_root: str, archive_root: str) -> IngestReport:
     """Gate, type, archive and append one daily run.
 
-    Nothing is written when a requested date lacks a usable response. A value
-    that does not parse fails the run before any write. The archive replaces
+    Nothing is written when a requested date lacks a usable response, or when an id
+    or a date does not parse: the run counts as failed, and later runs go on. The archive replaces
     the run day's snapshot only; the append adds rows not already present.
     """
     day = run_day(run_ts)
@@ -141,6 +142,10 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, base_raw: DataFr
     pages = daily_run_pages(responses, run_ts).where(F.col("usable"))
     report.truncated_pages = pages.where(F.col("truncated")).count()
     text = cut_lineage(L.flatten_items(pages))
+    report.unreadable_rows = text.where(Q.unreadable_field().isNotNull()).count()
+    if report.unreadable_rows:
+        report.passed = False
+        return report
     typed = cut_lineage(L.type_notices(text, strict=True).withColumn("created_date", F.lit(day)))
     report.input_rows = typed.count()
     FS.write_snapshot_day(text, archive_root, day)

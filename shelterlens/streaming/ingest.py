@@ -38,9 +38,10 @@ def apply_responses(batch: DataFrame, batch_id: int, base_raw: DataFrame, stage_
     days = {PL.run_day(run_ts) for run_ts in runs}
     if days:
         FS.replace_partitions(spark.createDataFrame([], RAW_SCHEMA), raw_root, "created_date", sorted(days))
-    for day in sorted(days - {PL.run_day(run_ts) for run_ts in passed}):
+    reports = [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root) for run_ts in passed]
+    for day in sorted(days - {report.run_day for report in reports if report.passed}):
         FS.write_snapshot_day(spark.createDataFrame([], NOTICE_TEXT_SCHEMA), archive_root, day)
-    return [PL.run_daily_ingest(spark, staged, base_raw, run_ts, raw_root, archive_root) for run_ts in passed]
+    return reports
 
 
 def start_ingest_stream(response_stream: DataFrame, base_raw: DataFrame, stage_root: str, raw_root: str,

@@ -10,7 +10,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelterlens.operators import fetchlog as L
@@ -121,14 +120,14 @@ def test_gate_failure_writes_nothing(spark):
     assert PL.daily_ingest_rows(log, _base(spark), RUN).count() == 0
 
 
-def test_bad_date_fails_before_writing(spark):
+def test_bad_date_fails_its_run_before_writing(spark):
     run = new_run_dir(spark, "test_bad_date")
     raw_root, archive = os.path.join(run, "raw"), os.path.join(run, "snapshots")
     bad = _body({"item": [_notice(7, "2023-06-12")]})
     log = _log(spark).withColumn("body", F.when(F.col("request_date") == "20230612", F.lit(bad))
                                   .otherwise(F.col("body")))
-    with pytest.raises(Exception):
-        PL.run_daily_ingest(spark, log, _base(spark), RUN, raw_root, archive)
+    report = PL.run_daily_ingest(spark, log, _base(spark), RUN, raw_root, archive)
+    assert (report.passed, report.unreadable_rows) == (False, 1)
     assert FS.read_partitioned(spark, raw_root, RAW_SCHEMA).count() == 0
 
 
