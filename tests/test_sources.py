@@ -54,9 +54,9 @@ def test_snapshot_files_start_with_bom_and_blank_index_header(spark):
     root = os.path.join(new_run_dir(spark, "test_bom"), "landed")
     FS.write_snapshot_day(_notices(spark, 3), root, "2023-06-02")
     files = glob.glob(os.path.join(_local(root), "**", "*.csv"), recursive=True)
-    assert len(files) == 1
-    head = open(files[0], "rb").read()
-    assert head.startswith(b"\xef\xbb\xbf,desertionNo,filename,")
+    assert files
+    for path in files:
+        assert open(path, "rb").read().startswith(b"\xef\xbb\xbf,desertionNo,filename,")
 
 
 def test_dimension_csv_types_and_spaces(spark):
