@@ -155,30 +155,43 @@ def _distance(a: list, b: list) -> int:
     return row[-1]
 
 
+def _most(n_words: int) -> int:
+    return min(n_words // 20, 20)
+
+
 def test_variants_are_found_wherever_they_differ(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9)))
     opening, lines = [word() for _ in range(8)], []
-    for n in [7, 9, 13, 14, 20, 27, 40, 60] * 5:
+    for n in [7, 13, 19, 20, 27, 39, 40, 60, 130, 420] * 5:
         line = (opening if n > 13 and rng.random() < 0.5 else []) + [word() for _ in range(n)]
         variant = list(line)
-        for at in [0, len(line) - 1, *rng.sample(range(1, len(line) - 1), 5)][:15 * len(line) // 100]:
+        for at in [0, len(line) - 1, *rng.sample(range(1, len(line) - 1), min(len(line) - 2, 30))][:_most(len(line))]:
             variant[at] = word()
-        lines += [line, variant, [*line[1:], word()]]
+        lines += [line, variant, [*line, word()], line[1:]]
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            most = 15 * max(len(a), len(b)) // 100
+            most = _most(max(len(a), len(b)))
             if group[i] != group[j] and len(set(a) & set(b)) >= len(set(a)) - most and _distance(a, b) <= most:
                 group = [group[j] if g == group[i] else g for g in group]
     docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
-    assert line_dedup.drop_repeated_lines(docs).where("text != ''").count() == len(set(group)) < len(lines) / 2
+    assert line_dedup.drop_repeated_lines(docs).where("text != ''").count() == len(set(group)) < len(lines) * 0.6
 
 
 def test_variants_are_found_among_many_lines_with_one_opening(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 16)
     name = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:03}")
-    opening = "extraordinarily comprehensive announcements concerning international transportation"
-    texts = [f"{opening} {' '.join(name(i) + x for x in 'klmnopq')} {end}" for i in range(60) for end in ("yes", "no")]
+    opening = " ".join(f"opening{x}" for x in "abcdefghijklmnopq")
+    texts = [f"{opening} {name(i)}x {name(i)}y {end}" for i in range(60) for end in ("yes", "no")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs).where("text != ''").count() == 60
+
+
+def test_long_lines_without_spaces_and_clashing_columns(spark):
+    line = "この文章は空白のない長い一行であり多くの文書に同じ形で繰り返し現れることがある"
+    docs = spark.createDataFrame([(1, line, "a"), (2, f"{line}。", None), (3, "短い行", "c"), (4, "短い行", "c")],
+                                 "doc_id long, text string, dropped string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, count_col="dropped").collect()}
+    assert [got[i].dropped for i in range(1, 5)] == [0, 1, 0, 0]
+    assert got[1].text == line and got[2].text == "" and got[4].text == "短い行"
