@@ -12,14 +12,15 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+def keep(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work folder and read it back.
 
     The copy survives lost executors, is computed once however often it is read,
     and has a known size, so the optimizer broadcasts it only where it fits.
+    ``options`` go to the Parquet writer.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
