@@ -54,6 +54,11 @@ def test_reports_read_only_needed_columns(spark, sf_small):
     assert "Window" not in text
 
 
+def test_duplicate_audit_shuffles_no_whole_rows(spark, sf_small):
+    text = plan_text(jobs.raw_duplicate_audit(spark, sf_small))
+    assert "Join" not in text
+
+
 def test_latest_landing_broadcasts_the_day_table(spark, sf_small):
     text = plan_text(jobs.snapshot_change_metrics(spark, sf_small))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
