@@ -2,10 +2,13 @@
 
 Lines are normalised to their words in lower case, without digits and punctuation,
 so lines that differ in a date or a price are equal. Other variants are found by a
-SimHash in blocks. For ``e`` changed words it has ``2 e + 1`` blocks, and each different
-word of the line votes on the bits of one block, which its hash picks. A changed word
-touches two blocks at most, that of the old and that of the new one, so two lines within
-the limit have one block in common. Lines with a common block are compared with the
+SimHash in blocks, in which every word votes together with the one after it. Where one
+word may change, one block covers the first half of the line and one the last, and the
+change spares one of them. For ``e`` changed words there are ``3 e + 1`` blocks, and the
+hash of a word picks its block. A changed word touches three blocks at most, those of the
+old, the new and the preceding word. So two lines within the limit have one block in
+common, and unrelated lines rarely do, as they would have to share several neighbouring
+words, not just frequent ones. Lines with a common block are compared with the
 smallest of them, and those that stay apart from it with all others. The edit distance
 of the word sequences decides. Of each connected group of lines one occurrence stays,
 the first by document id and line.
@@ -24,6 +27,8 @@ from shelterlens.sources.tables import read_table
 LEAST_WORDS, LEAST_LETTERS = 5, 30
 #: One word in so many may differ between two lines of one group, and so many at most.
 ONE_IN, MOST_CHANGES = 20, 20
+#: From so many words on, one may differ in any case.
+LEAST_CHANGED = 20
 #: Lines with a common block that are compared with another one at a time.
 BLOCK = 256
 #: A block has seven bits, each counted in a byte of its own, in each of so many sums.
@@ -37,7 +42,7 @@ def normal(text: Column) -> Column:
 
 def changes(n_words: Column) -> Column:
     """How many words may differ if the longer line has ``n_words``."""
-    return F.least(F.floor(n_words / ONE_IN), F.lit(MOST_CHANGES)).cast("int")
+    return F.when(n_words >= LEAST_CHANGED, F.greatest(F.lit(1), F.least(F.floor(n_words / ONE_IN), F.lit(MOST_CHANGES)))).otherwise(0).cast("int")
 
 
 def mark_lines(docs: DataFrame) -> DataFrame:
@@ -50,27 +55,35 @@ def mark_lines(docs: DataFrame) -> DataFrame:
              .where((F.length("words") >= LEAST_LETTERS) | F.col("words").rlike(f"^([^ ]+ ){{{LEAST_WORDS - 1}}}")))
     n_words = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
     return lines.select("id", "doc", "at", F.xxhash64("words").alias("line"),
-                        F.when(n_words >= ONE_IN - 1, F.col("words")).alias("words"))
+                        F.when(n_words >= LEAST_CHANGED - 1, F.col("words")).alias("words"))
+
+
+def blocks(longer: Column) -> Column:
+    """How the longer line of a pair is divided: into so many blocks, or if negative, by so many words at each end."""
+    most = changes(longer)
+    return F.when(most == 1, -F.floor((longer - 1) / 2)).when(most > 1, 3 * most + 1).cast("int")
 
 
 def block_keys(marks: DataFrame) -> DataFrame:
     """(key, line): the blocks of the SimHash of every line with words.
 
-    A line that the longer one of a pair may exceed into the next number of changes also
-    has the blocks for that number.
+    A line also has the blocks by which a longer one within the limit would be divided.
     """
     # Grouping by line puts all words of one into one task, so that their votes need no shuffle.
     lines = (marks.where("words is not null").groupBy("line").agg(F.first("words").alias("words"))
-             .select("line", F.split("words", " ").alias("words")))
-    own = changes(F.size("words"))
-    numbers = F.array_distinct(F.array(own, changes(F.size("words") + own + 1)))
-    votes = (lines.select("line", F.array_distinct("words").alias("words"), F.explode(numbers).alias("changes")).where("changes > 0")
-             .select("line", (2 * F.col("changes") + 1).alias("blocks"), F.explode("words").alias("word"))
-             .select("line", "blocks", F.xxhash64("word").alias("h")))
-    place = F.pmod(F.shiftright("h", 40), F.col("blocks"))
+             .select("line", F.split("words", " ").alias("words")).withColumn("size", F.size("words")))
+    size = F.col("size")
+    longest = size + changes(size) + 1
+    divided = F.array_distinct(F.array(blocks(size), blocks(size + 1), F.when(longest >= 2 * ONE_IN, blocks(longest))))
+    words = (lines.select("*", F.explode(divided).alias("blocks")).where("blocks is not null")
+             .select("*", F.posexplode("words").alias("at", "word")))
+    half = F.when(F.col("at") < -F.col("blocks"), 0).when(F.col("at") >= size + F.col("blocks"), 1)
+    place = F.when(F.col("blocks") < 0, half).otherwise(F.pmod(F.shiftright(F.xxhash64("word"), 40), F.col("blocks")))
+    votes = (words.select("line", "blocks", place.alias("place"), F.xxhash64("word", F.get("words", F.col("at") + 1)).alias("h"))
+             .where("place is not null"))
     ones = [F.try_sum(F.shiftright("h", k).bitwiseAND(F.lit(_BYTES))).alias(f"v{k}") for k in range(_SUMS)]
-    counted = votes.groupBy("line", "blocks", place.alias("place")).agg(F.count("*").alias("n"), *ones)
-    # Adding this to every count sets its upper bit where more than half of the words voted for a one.
+    counted = votes.groupBy("line", "blocks", "place").agg(F.count("*").alias("n"), *ones)
+    # Adding this to every count sets its upper bit where more than half of the votes are for a one.
     lift = (127 - F.shiftright("n", 1)) * F.lit(_BYTES)
     bits = [F.when(F.col("n") < 128, (F.col(f"v{k}") + lift).bitwiseAND(F.lit(128 * _BYTES))).otherwise(F.col(f"v{k}"))
             for k in range(_SUMS)]

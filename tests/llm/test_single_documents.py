@@ -146,6 +146,15 @@ def test_similar_lines_are_linked(spark):
     assert left == 1
 
 
+def test_unrelated_lines_of_frequent_words_share_no_block(spark):
+    rng = random.Random(5)
+    frequent = ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on"]
+    lines = [" ".join(rng.choice(frequent) for _ in range(n)) for n in (24, 36, 48, 90) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "id long, text string").selectExpr("id", "id as doc", "text")
+    keys = line_dedup.block_keys(line_dedup.mark_lines(docs))
+    assert keys.groupBy("key").count().where("count > 1").count() <= keys.count() / 100
+
+
 def _distance(a: list, b: list) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
