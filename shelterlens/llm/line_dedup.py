@@ -28,7 +28,7 @@ LEAST_WORDS, LEAST_LETTERS = 5, 30
 #: One word in so many may differ between two lines of one group, and so many at most.
 ONE_IN, MOST_CHANGES = 20, 20
 #: From so many words on, one may differ in any case.
-LEAST_CHANGED = 20
+LEAST_CHANGED = 7
 #: Lines with a common block that are compared with another one at a time.
 BLOCK = 256
 #: A block has seven bits, each counted in a byte of its own, in each of so many sums.

@@ -146,6 +146,14 @@ def test_similar_lines_are_linked(spark):
     assert left == 1
 
 
+def test_short_lines_may_differ_in_one_word(spark):
+    lines = ["all our shops stay closed on monday", "all our shops stay closed on sunday", "all the shops stay closed on sunday",
+             "our shops stay closed on sunday", "all our shops close early on friday", "please call the shelter", "please call the keeper"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    left = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("text != ''").collect()}
+    assert left == {0, 4, 5, 6}
+
+
 def test_unrelated_lines_of_frequent_words_share_no_block(spark):
     rng = random.Random(5)
     frequent = ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on"]
@@ -165,7 +173,7 @@ def _distance(a: list, b: list) -> int:
 
 
 def _most(n_words: int) -> int:
-    return min(n_words // 20, 20)
+    return max(1, min(n_words // 20, 20)) if n_words >= 7 else 0
 
 
 def test_variants_are_found_wherever_they_differ(spark):
