@@ -14,7 +14,7 @@ from shelterlens.operators.fetchlog import SEOUL_OFFSET_SECONDS, type_notices
 from shelterlens.operators.quality import unreadable_field
 from shelterlens.plans.schema_repair import reply_items, standard_notices
 from shelterlens.schemas import DATE_FIELDS, NOTICE_FIELDS
-from shelterlens.session import new_run_dir
+from shelterlens.session import new_run_dir, small_tasks
 from shelterlens.sources import tables as T
 
 SIGHTING = ["source", "seen"]
@@ -53,7 +53,8 @@ def notice_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     midnight = F.timestamp_seconds(F.unix_date("created_date") * 86400 - SEOUL_OFFSET_SECONDS)
     raw = T.animal_info(spark, tables_dir).select(*NOTICE_FIELDS, F.lit("raw").alias("source"), midnight.alias("seen"))
     typed = type_notices(text.where("reason is null").select(*NOTICE_FIELDS, *SIGHTING), strict=False)
-    newest_sightings(raw.unionByName(typed)).write.parquet(os.path.join(root, "notice_master"))
+    with small_tasks(spark):
+        newest_sightings(raw.unionByName(typed)).write.parquet(os.path.join(root, "notice_master"))
     return spark.read.parquet(os.path.join(root, "notice_master"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelterlens import session
 from shelterlens.session import new_run_dir, work_dir
 
 
@@ -52,3 +53,15 @@ def test_checkpoint_setting_is_used_on_a_cluster():
 def test_run_folders_are_fresh_and_under_the_work_folder(spark):
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(work_dir(spark))
+
+
+def test_small_tasks_divide_scans_and_restore_the_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SCAN_BYTES", "1000")
+    path = str(tmp_path / "rows")
+    spark.range(0, 50000, 1, 8).write.parquet(path)
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    before = [spark.conf.get(k, None) for k in keys]
+    usual = spark.read.parquet(path).rdd.getNumPartitions()
+    with session.small_tasks(spark):
+        assert spark.read.parquet(path).rdd.getNumPartitions() > usual
+    assert [spark.conf.get(k, None) for k in keys] == before
