@@ -35,7 +35,7 @@ VOCABULARY, END_ID = "word_bpe_49k.json", 2
 LENGTH = 4096
 DIMENSIONS, BITS = 3, 16
 #: Words whose ids a Python process remembers at most.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: How the vocabulary splits words of lower-case letters up to Latin Extended-B.
 PIECES = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTER}]+|[{DIGIT}]|[^\s{LETTER}{DIGIT}]+")
 #: Texts that are tokenized together.

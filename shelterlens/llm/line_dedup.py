@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelterlens.llm.components import components
 from shelterlens.llm.store import keep, quoted, without
+from shelterlens.session import key_filter
 from shelterlens.sources.tables import read_table
 
 #: Lines of fewer words and fewer letters, such as greetings and headings, stay wherever they are.
@@ -37,7 +38,7 @@ _BYTES, _SUMS = 0x01010101010101, 5
 
 def normal(text: Column) -> Column:
     """The words of a text in lower case, without digits and punctuation; lines stay lines."""
-    return F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x60\x7B-\xBF\x{2000}-\x{206F}\x{3000}-\x{303F}]+", " ")
+    return F.regexp_replace(F.lower(text), r"[^a-z\n\xC0-\x{1FFF}\x{2070}-\x{2FFF}\x{3040}-\x{10FFFF}]+", " ")
 
 
 def changes(n_words: Column) -> Column:
@@ -99,11 +100,26 @@ def spell(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
+def parity(spelled: Column) -> Column:
+    """64 bits, each telling whether an odd number of a spelled line's words fall to it.
+
+    A changed word flips two of them at most, an added or missing one flips one.
+    """
+    bits = F.transform(F.split(spelled, ""), lambda c: F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(c), F.lit(64)).cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda all, bit: all.bitwiseXOR(bit))
+
+
 def alike(one: Column, other: Column) -> Column:
-    """Whether few enough words differ between two spelled lines."""
-    most = changes(F.greatest(F.length(one), F.length(other)))
-    return ((F.abs(F.length(one) - F.length(other)) <= most)
-            & (F.call_function("levenshtein", one, other, most) >= 0))
+    """Whether few enough words differ between two lines, each a struct of ``size``, ``most``, ``parity`` and ``spelled``.
+
+    ``most`` is how many words may differ at this size. The parities rule out most pairs, the
+    edit distance decides on the rest.
+    """
+    most = F.greatest(one["most"], other["most"])
+    return ((F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 2 * most)
+            & (F.abs(one["size"] - other["size"]) <= most)
+            & (F.call_function("levenshtein", one["spelled"], other["spelled"], most) >= 0))
 
 
 def links_apart(shared: DataFrame, groups: DataFrame, spelled: DataFrame) -> DataFrame:
@@ -126,10 +142,10 @@ def links_apart(shared: DataFrame, groups: DataFrame, spelled: DataFrame) -> Dat
     rows = keep(rows.join(counts, "key").join(spelled, "line"), "line-dedup")
     block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
     others = (rows.groupBy("key", block.alias("block"))
-              .agg(F.collect_list(F.struct("line", "component", "spelled")).alias("others")))
-    probes = rows.where("outside").select("key", "line", "component", "spelled",
+              .agg(F.collect_list(F.struct("line", "component", "letters")).alias("others")))
+    probes = rows.where("outside").select("key", "line", "component", "letters",
                                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    found = F.filter("others", lambda x: (x["component"] != F.col("component")) & alike(x["spelled"], F.col("spelled")))
+    found = F.filter("others", lambda x: (x["component"] != F.col("component")) & alike(x["letters"], F.col("letters")))
     # The outer form, as Spark would work out the array of the plain one again to leave out empty ones.
     return (probes.join(others, ["key", "block"]).select("line", F.explode_outer(found).alias("other"))
             .where("other is not null").select(F.col("line").alias("a"), F.col("other.line").alias("b")).distinct())
@@ -140,10 +156,14 @@ def similar_lines(marks: DataFrame) -> DataFrame:
     same = Window.partitionBy("key")
     shared = keep(block_keys(marks).select("key", "line", F.min("line").over(same).alias("least"), F.max("line").over(same).alias("most"))
                   .where("least < most").select("key", "line", "least"), "line-dedup")
-    # A table of its own, as its size tells whether the texts of all lines must be shuffled to find theirs.
-    wanted = keep(shared.select("line").distinct(), "line-dedup")
-    spelled = keep(marks.join(wanted, "line", "left_semi")
-                   .select("line", spell(F.col("words")).alias("spelled")).distinct(), "line-dedup")
+    # Few lines have a common block, so a filter over them keeps the texts of most others out of the shuffle.
+    wanted = keep(shared.groupBy("line").agg(F.count("*").alias("n_keys")), "line-dedup")
+    with key_filter(marks.sparkSession, wanted.count()):
+        texts = keep(marks.join(wanted.where("n_keys > 0"), "line", "left_semi")
+                     .groupBy("line").agg(F.first("words").alias("words")), "line-dedup", compression="zstd")
+    size = F.length("spelled")
+    letters = F.struct(size.alias("size"), changes(size).alias("most"), parity(F.col("spelled")).alias("parity"), "spelled")
+    spelled = keep(texts.select("line", spell(F.col("words")).alias("spelled")).select("line", letters.alias("letters")), "line-dedup")
     both = (shared.where("line != least").select("line", "least").distinct()
             .join(spelled.toDF("line", "one"), "line").join(spelled.toDF("least", "other"), "least"))
     links = keep(both.where(alike(F.col("one"), F.col("other"))).select(F.col("line").alias("a"), F.col("least").alias("b")),

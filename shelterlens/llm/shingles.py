@@ -14,7 +14,7 @@ import numpy as np
 
 WIDTH = 5
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 _SPACES = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _CODES = np.arange(1, 257, dtype=np.uint64)
 _CODES[ord("A"):ord("Z") + 1] += np.uint64(32)
@@ -48,7 +48,7 @@ _UP, _DOWN = _Powers(_BASE), _Powers(pow(_BASE, -1, 1 << 64))
 
 
 def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Split texts into runs of about 4 MB; yields the first index and the encoded texts."""
+    """Split texts into runs of about 1 MB; yields the first index and the encoded texts."""
     first, size, run = 0, 0, []
     for i, text in enumerate(texts):
         run.append((text or "").encode("utf-8", "replace"))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelterlens.llm import curve_packing, host_rules, line_dedup, quality_votes, source_mix, token_counts
 from shelterlens.llm.store import WORD
@@ -172,6 +173,21 @@ def _distance(a: list, b: list) -> int:
     return row[-1]
 
 
+def test_parities_differ_by_two_bits_a_changed_word_at_most(spark):
+    rng = random.Random(7)
+    pairs = []
+    for n in (7, 20, 60, 200):
+        line = [f"w{rng.randint(0, 999)}" for _ in range(n)]
+        for changed in (0, 1, 3):
+            other = list(line)
+            for at in rng.sample(range(n), changed):
+                other[at] = "new"
+            pairs.append((" ".join(line), " ".join(other[1:]), changed + 1))
+    docs = spark.createDataFrame(pairs, "a string, b string, most int")
+    one, other = (line_dedup.parity(line_dedup.spell(F.col(c))) for c in "ab")
+    assert docs.where(F.bit_count(one.bitwiseXOR(other)) <= 2 * F.col("most")).count() == len(pairs)
+
+
 def _most(n_words: int) -> int:
     return max(1, min(n_words // 20, 20)) if n_words >= 7 else 0
 

@@ -65,3 +65,16 @@ def test_small_tasks_divide_scans_and_restore_the_settings(spark, tmp_path, monk
     with session.small_tasks(spark):
         assert spark.read.parquet(path).rdd.getNumPartitions() > usual
     assert [spark.conf.get(k, None) for k in keys] == before
+
+
+def test_key_filter_works_before_the_shuffle_and_leaves_the_settings(spark):
+    root = session.new_run_dir(spark, "test_key_filter")
+    spark.range(5000).selectExpr("id as k", "repeat('x', 20) as text").write.parquet(f"{root}/rows")
+    spark.range(0, 5000, 100).selectExpr("id as k", "1 as n").write.parquet(f"{root}/keys")
+    rows, keys = spark.read.parquet(f"{root}/rows"), spark.read.parquet(f"{root}/keys")
+    before = spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.expectedNumItems")
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), session.key_filter(spark, 50):
+        joined = rows.join(keys.where("n > 0"), "k", "left_semi")
+        assert "might_contain" in joined._jdf.queryExecution().toString()
+        assert joined.count() == 50
+    assert spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.expectedNumItems") == before
