@@ -36,7 +36,9 @@ def load_runs(spark: SparkSession, responses: DataFrame, base_raw: DataFrame, ba
             counts[1] += loaded.appended_rows
     for day, counts in sorted(days.items()):
         if counts[0]:
-            landed = SN.read_snapshot_csv(spark, archive, with_landing=True)
+            # Cut off, as the files would be parsed again for each use of the day's rows.
+            landed = PL.cut_lineage(SN.read_snapshot_csv(spark, archive, with_landing=True).where(F.col("snapshot_date") == F.lit(day))
+                                    .select("snapshot_date", "landed_at", "desertionNo", "processState"))
             states = PL.update_status_history(spark, base_history, landed, day, history)
             counts[2:] = [states.new, states.changed]
     return spark.createDataFrame([(day, *counts) for day, counts in sorted(days.items())], COLUMNS)

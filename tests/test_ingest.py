@@ -104,6 +104,13 @@ def test_daily_ingest_appends_once(spark):
     assert lazy.count() == 0
 
 
+def test_a_run_parses_its_replies_once(spark, monkeypatch):
+    run, calls, parse = new_run_dir(spark, "test_one_parse"), [], L.parse_bodies
+    monkeypatch.setattr(L, "parse_bodies", lambda responses: calls.append(1) or parse(responses))
+    report = PL.run_daily_ingest(spark, _log(spark), _base(spark), RUN, os.path.join(run, "raw"), os.path.join(run, "snapshots"))
+    assert report.passed and report.appended_rows and len(calls) == 1
+
+
 def test_gate_failure_writes_nothing(spark):
     run = new_run_dir(spark, "test_gate")
     raw_root, archive = os.path.join(run, "raw"), os.path.join(run, "snapshots")
