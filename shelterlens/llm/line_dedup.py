@@ -34,11 +34,14 @@ LEAST_CHANGED = 7
 BLOCK = 256
 #: A block has seven bits, each counted in a byte of its own, in each of so many sums.
 _BYTES, _SUMS = 0x01010101010101, 5
+#: A character between words. Letters from a to z are tested first, as most characters are.
+_GAP = r"[^a-z[\n\xC0-\x{1FFF}\x{2070}-\x{2FFF}\x{3040}-\x{10FFFF}]]"
 
 
 def normal(text: Column) -> Column:
     """The words of a text in lower case, without digits and punctuation; lines stay lines."""
-    return F.regexp_replace(F.lower(text), r"[^a-z\n\xC0-\x{1FFF}\x{2070}-\x{2FFF}\x{3040}-\x{10FFFF}]+", " ")
+    # Single spaces, by far the most gaps, are no match and need no replacement.
+    return F.regexp_replace(F.lower(text), f"{_GAP}(?:(?<! )|{_GAP}){_GAP}*+", " ")
 
 
 def changes(n_words: Column) -> Column:
@@ -105,9 +108,16 @@ def parity(spelled: Column) -> Column:
 
     A changed word flips two of them at most, an added or missing one flips one.
     """
-    bits = F.transform(F.split(spelled, ""), lambda c: F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(c), F.lit(64)).cast("int")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda all, bit: all.bitwiseXOR(bit))
+    # A shift of a long counts modulo 64.
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c))
+    return F.aggregate(F.split(spelled, ""), F.lit(0).cast("long"), lambda all, c: all.bitwiseXOR(bit(c)))
+
+
+def maybe_alike(one: Column, other: Column) -> Column:
+    """Whether the sizes and parities of two lines leave it open that they are ``alike``."""
+    most = F.greatest(one["most"], other["most"])
+    return ((F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 2 * most)
+            & (F.abs(one["size"] - other["size"]) <= most))
 
 
 def alike(one: Column, other: Column) -> Column:
@@ -117,9 +127,17 @@ def alike(one: Column, other: Column) -> Column:
     edit distance decides on the rest.
     """
     most = F.greatest(one["most"], other["most"])
-    return ((F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 2 * most)
-            & (F.abs(one["size"] - other["size"]) <= most)
-            & (F.call_function("levenshtein", one["spelled"], other["spelled"], most) >= 0))
+    return maybe_alike(one, other) & (F.call_function("levenshtein", one["spelled"], other["spelled"], most) >= 0)
+
+
+def first_meeting(one: Column, other: Column, key: Column) -> Column:
+    """Whether ``key`` is the first block that two lines have in common, and ``one`` the line to compare with the other there.
+
+    Long variants share many blocks, but need only one comparison. Each line is a struct with
+    ``line``, ``outside`` and ``keys``, its blocks; ``one`` is outside.
+    """
+    return ((~other["outside"] | (one["line"] < other["line"]))
+            & (F.array_min(F.array_intersect(one["keys"], other["keys"])) == key))
 
 
 def links_apart(shared: DataFrame, groups: DataFrame, spelled: DataFrame) -> DataFrame:
@@ -139,16 +157,18 @@ def links_apart(shared: DataFrame, groups: DataFrame, spelled: DataFrame) -> Dat
               .where("outsiders > 0 and low < high")
               .groupBy("n", "members").agg(F.min("key").alias("key"))  # blocks that the same lines share count once
               .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    rows = keep(rows.join(counts, "key").join(spelled, "line"), "line-dedup")
+    keys = F.collect_set("key").over(Window.partitionBy("line"))
+    rows = keep(rows.join(counts, "key").join(spelled, "line").withColumn("keys", keys), "line-dedup")
     block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
-    others = (rows.groupBy("key", block.alias("block"))
-              .agg(F.collect_list(F.struct("line", "component", "letters")).alias("others")))
-    probes = rows.where("outside").select("key", "line", "component", "letters",
-                                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    found = F.filter("others", lambda x: (x["component"] != F.col("component")) & alike(x["letters"], F.col("letters")))
+    member = F.struct("line", "component", "outside", "keys", "letters")
+    others = rows.groupBy("key", block.alias("block")).agg(F.collect_list(member).alias("others"))
+    probes = rows.where("outside").select("key", member.alias("one"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    one = F.col("one")
+    found = F.filter("others", lambda x: (x["component"] != one["component"]) & maybe_alike(x["letters"], one["letters"])
+                     & first_meeting(one, x, F.col("key")) & alike(x["letters"], one["letters"]))
     # The outer form, as Spark would work out the array of the plain one again to leave out empty ones.
-    return (probes.join(others, ["key", "block"]).select("line", F.explode_outer(found).alias("other"))
-            .where("other is not null").select(F.col("line").alias("a"), F.col("other.line").alias("b")).distinct())
+    return (probes.join(others, ["key", "block"]).select("one.line", F.explode_outer(found).alias("other"))
+            .where("other is not null").select(F.col("line").alias("a"), F.col("other.line").alias("b")))
 
 
 def similar_lines(marks: DataFrame) -> DataFrame:

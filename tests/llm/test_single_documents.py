@@ -188,6 +188,24 @@ def test_parities_differ_by_two_bits_a_changed_word_at_most(spark):
     assert docs.where(F.bit_count(one.bitwiseXOR(other)) <= 2 * F.col("most")).count() == len(pairs)
 
 
+def test_lines_with_several_common_blocks_are_compared_once(spark):
+    lines = [(1, True, [5, 7, 9]), (2, True, [9, 7, 3]), (3, False, [7, 9, 5])]
+    members = spark.createDataFrame(lines, "line long, outside boolean, keys array<long>").select(
+        F.struct("*").alias("x"), F.explode("keys").alias("key"))
+    pairs = (members.where("x.outside").withColumnRenamed("x", "one").join(members.withColumnRenamed("x", "other"), "key")
+             .where("one.line != other.line"))
+    due = pairs.where(line_dedup.first_meeting(F.col("one"), F.col("other"), F.col("key")))
+    assert sorted(map(tuple, due.select("one.line", "other.line", "key").collect())) == [(1, 2, 7), (1, 3, 5), (2, 3, 7)]
+
+
+def test_gaps_between_words_become_one_space(spark):
+    # Made-up text with every kind of gap.
+    texts = ["One two  three, four - 5 six", " a.b c\n d  \n\n7 e7", "x ,y, z 1", "Äpfel\u2019s \u00a0 für\u3000日本 \tend ", "", " ", "3"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    plain = [re.sub(r"[^a-z\n\xC0-\u1FFF\u2070-\u2FFF\u3040-\U0010FFFF]+", " ", t.lower()) for t in texts]
+    assert [r[0] for r in docs.select(line_dedup.normal(F.col("text"))).collect()] == plain
+
+
 def _most(n_words: int) -> int:
     return max(1, min(n_words // 20, 20)) if n_words >= 7 else 0
 
