op5_neighbours: score only the vectors that can be among the nearest

Symptom: the search spent most of its time in Python, 1972 of 2219 task seconds per input GB on 51,282 vectors.
Evidence: in a profile of one shard, two thirds of the time went to copying and scoring about 90% of its vectors for every query, and most of the rest to sorting all 625 cells around a query in each hash table.
Fix: block products pick the few visited vectors that can reach the best 20, and only those get exact scores; the nearest cells are selected without a full sort.
Effect: at 0.6 GB of input CPU 222 -> 163 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 14318 -> 1270 s, shuffle 5.18 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 264 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 234 -> 130 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -24,7 +24,11 @@ NEIGHBOURS = 20
 TABLES, HASHES, WIDTH, PROBES = 8, 4, 1.0, 80
 #: Vectors in a shard, and queries that meet it at a time.
 SHARD, TOGETHER = 8192, 2048
-_STEPS = np.array(list(product(range(-2, 3), repeat=HASHES)))
+#: Steps from a cell to the ones around it along one projection, and what they add to its code along all.
+_STEP = np.arange(-2, 3)
+_STEP_CODES = np.array(list(product(_STEP, repeat=HASHES))) @ (1000 ** np.arange(HASHES))
+#: Queries that are compared with a shard in one product.
+BLOCK = 64
 
 
 def _codes(cells: np.ndarray) -> np.ndarray:
@@ -32,6 +36,16 @@ def _codes(cells: np.ndarray) -> np.ndarray:
     return (cells.astype(np.int64) + 500) @ (1000 ** np.arange(HASHES))
 
 
+def _distances(inside: np.ndarray) -> np.ndarray:
+    """Squared distances from places inside a cell to the cells around it, in the order of ``_STEP_CODES``."""
+    inside = inside[:, :, None]
+    squares = np.where(_STEP > 0, _STEP - inside, np.where(_STEP < 0, inside - _STEP - 1, 0)) ** 2
+    total = squares[:, 0]
+    for h in range(1, HASHES):
+        total = (total[:, :, None] + squares[:, h, None, :]).reshape(len(inside), -1)
+    return total
+
+
 class Index:
     """The hash tables of one shard."""
 
@@ -48,41 +62,44 @@ class Index:
     def candidates(self, queries: np.ndarray, probes: int = PROBES) -> np.ndarray:
         """For each query, which vectors lie in a bucket it visits."""
         unit = queries / np.sqrt((queries ** 2).sum(axis=1, keepdims=True))
-        found = np.zeros((len(queries), len(self.tables[0][1])), bool)
+        found = np.zeros((len(self.tables[0][1]), len(queries)), bool)
         for (codes, bucket), direction, shift in zip(self.tables, self.directions, self.shifts, strict=True):
             places = (unit @ direction[:-1] + shift) / WIDTH
             cells = np.floor(places)
-            inside = (places - cells)[:, None, :]
-            # How far the query is from the cell that lies so many steps away.
-            gap = np.where(_STEPS > 0, _STEPS - inside, np.where(_STEPS < 0, inside - _STEPS - 1, 0))
-            order = np.argsort((gap ** 2).sum(axis=2), axis=1, kind="stable")[:, :probes]
-            wanted = _codes(cells[:, None, :] + _STEPS[order])
+            near = np.argpartition(_distances(places - cells), probes - 1, axis=1)[:, :probes]
+            wanted = _codes(cells)[:, None] + _STEP_CODES[near]
             at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-            visited = np.zeros((len(queries), len(codes)), bool)
+            visited = np.zeros((len(codes), len(queries)), bool)
             rows = np.broadcast_to(np.arange(len(queries))[:, None], at.shape)
             hit = codes[at] == wanted
-            visited[rows[hit], at[hit]] = True
-            found |= visited[:, bucket]
-        return found
+            visited[at[hit], rows[hit]] = True
+            found |= visited[bucket]
+        return np.ascontiguousarray(found.T)
 
 
 def search(left: pd.DataFrame, right: pd.DataFrame, k: int = NEIGHBOURS) -> pd.DataFrame:
     """The ``k`` best of one shard's vectors (``right``) for some queries (``left``), each with (id, vector)."""
-    out = []
-    if len(left) and len(right):
-        queries, vectors = np.stack(left["vector"]).astype(float), np.stack(right["vector"]).astype(float)
-        ids = right["id"].to_numpy()
-        for one, query, mask in zip(left["id"], queries, Index(vectors).candidates(queries), strict=True):
-            rows = np.flatnonzero(mask & (ids != one))
-            if len(rows) < k:  # the visited buckets hold too few, so the whole shard is ranked
-                rows = np.flatnonzero(ids != one)
-            scores = (vectors[rows] * query).sum(axis=1)
-            if len(rows) > k:
-                best = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
-                rows, scores = rows[best], scores[best]
-            order = np.lexsort((ids[rows], -scores))[:k]
-            out.append(pd.DataFrame({"query_id": one, "vec_id": ids[rows[order]], "score": scores[order]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    if not len(left) or not len(right):
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    queries, vectors = np.stack(left["vector"]).astype(float), np.stack(right["vector"]).astype(float)
+    ids, found, scores = right["id"].to_numpy(), [], []
+    # Products of whole blocks are fast but round differently, so they only pick the rows to score.
+    rough = (row for i in range(0, len(queries), BLOCK) for row in queries[i:i + BLOCK] @ vectors.T)
+    slack = 4 * vectors.shape[1] * np.finfo(float).eps * np.sqrt((vectors ** 2).sum(axis=1).max() * (queries ** 2).sum(axis=1))
+    for one, query, mask, about, off in zip(left["id"], queries, Index(vectors).candidates(queries), rough, slack, strict=True):
+        other = ids != one
+        rows = np.flatnonzero(mask & other)
+        if len(rows) < k:  # the visited buckets hold too few, so the whole shard is ranked
+            rows = np.flatnonzero(other)
+        if len(rows) > k:
+            about = about[rows]
+            rows = rows[~(about < np.partition(about, len(rows) - k)[len(rows) - k] - off)]
+        exact = (vectors[rows] * query).sum(axis=1)
+        order = np.lexsort((ids[rows], -exact))[:k]
+        found.append(ids[rows[order]])
+        scores.append(exact[order])
+    return pd.DataFrame({"query_id": np.repeat(left["id"].to_numpy(), [len(x) for x in found]),
+                         "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
 def usable(vector: Column) -> Column:

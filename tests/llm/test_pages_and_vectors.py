@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -76,3 +77,39 @@ def test_small_tables_give_all_their_vectors():
     rows = pd.DataFrame({"id": range(15), "vector": list(vectors)})
     found = neighbours.search(rows, rows)
     assert found.groupby("query_id")["vec_id"].nunique().tolist() == [14] * 15
+
+
+def test_queries_visit_the_nearest_buckets():
+    rng = np.random.default_rng(3)
+    vectors, queries = rng.normal(size=(400, 6)), rng.normal(size=(7, 6))
+    index, want = neighbours.Index(vectors), np.zeros((7, 400), bool)
+    squares = (vectors ** 2).sum(axis=1)
+    level = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+    for direction, shift in zip(index.directions, index.shifts, strict=True):
+        cells = np.floor(level @ direction + shift)
+        for i, query in enumerate(queries):
+            place = query / np.sqrt(query @ query) @ direction[:-1] + shift
+            around = np.array(list(product(range(-2, 3), repeat=neighbours.HASHES))) + np.floor(place)
+            far = (np.maximum(np.maximum(around - place, place - around - 1), 0) ** 2).sum(axis=1)
+            for cell in around[np.argsort(far)[:9]]:
+                want[i] |= (cells == cell).all(axis=1)
+    assert 0 < want.mean() < 1 and (index.candidates(queries, probes=9) == want).all()
+
+
+def test_a_shard_ranks_what_it_visits_by_exact_scores():
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(900, 24))
+    vectors[:300] = [rng.permutation(vectors[0]) for _ in range(300)]  # their sums differ by rounding alone
+    vectors[300:600] = vectors[300]
+    ids = np.array([f"v{i // 2}" for i in range(900)], object)  # every id comes twice
+    asks = np.r_[0:900:9]
+    queries = vectors[asks]
+    queries[::2] = 0.1
+    found = neighbours.search(pd.DataFrame({"id": ids[asks], "vector": list(queries)}), pd.DataFrame({"id": ids, "vector": list(vectors)}))
+    want = []
+    for one, query, visited in zip(ids[asks], queries, neighbours.Index(vectors).candidates(queries), strict=True):
+        rows = np.flatnonzero(visited & (ids != one))
+        assert len(rows) >= 20
+        scores = (vectors * query).sum(axis=1)
+        want += [(one, ids[i], scores[i]) for i in sorted(rows, key=lambda i: (-scores[i], ids[i]))[:20]]
+    assert list(found.itertuples(index=False, name=None)) == want
