response_schema_repair: parse each reply once per output

Symptom: the query used 7080 task seconds per input GB on 38,393 replies, nearly all of it JVM CPU, and read the response log five times.
Evidence: the plan evaluated the JSON parsing 8 times in the extraction alone, as the filters on parsed values moved below it, and the report joined four such extractions.
Fix: the extraction has no filter that can move below the parsing, notices stay one variant each instead of a map of variants, and the report comes from one aggregate with a window instead of joins.
Effect: at 1 GB of input CPU 1075 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.25 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4846 -> 1027 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.55 GB, longest task 78 -> 33 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1095 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.25 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelterlens.operators import fetchlog as L
@@ -20,16 +20,16 @@ RUN = ["run_kind", "run_ts"]
 
 
 def reply_items(responses: DataFrame, keep: list[str] = RUN) -> DataFrame:
-    """(keep, item): every notice of the readable replies, its fields in a map of variants."""
+    """(keep, item): every notice of the readable replies, a JSON object as a variant."""
     readable = (F.col("http_status") == 200) & ~F.col("body").contains(L.KEY_ERROR_TEXT)
     listed = L.item_variants(responses.where(readable), keep)
-    return listed.select(*keep, F.explode("items").alias("v")).select(
-        *keep, F.try_variant_get("v", "$", "map<string,variant>").alias("item")).where("item is not null")
+    # For a plain explode, Spark would first look for empty lists and parse every body for that too.
+    return listed.select(*keep, F.explode_outer("items").alias("item")).where(L.is_object("item"))
 
 
 def standard_notices(items: DataFrame, keep: list[str] = RUN) -> DataFrame:
     """The items with the 23 standard fields as text, in their order; absent ones are null."""
-    text = [F.try_variant_get(F.col("item")[name], "$", "string").alias(name) for name in NOTICE_FIELDS]
+    text = [F.try_variant_get("item", f"$.{name}", "string").alias(name) for name in NOTICE_FIELDS]
     return items.select(*keep, *text)
 
 
@@ -39,20 +39,22 @@ def field_report(items: DataFrame) -> DataFrame:
     Every standard field has a row for each run, and so has every other name found in its items.
     Fields are counted before they are shuffled, so the result grows with the runs alone.
     """
-    kinds = F.transform(F.map_entries("item"), lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind")))
+    fields = F.map_entries(F.try_variant_get("item", "$", "map<string,variant>"))
+    kinds = F.transform(fields, lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind")))
     # One more entry without a name counts the items.
     own = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("STRING").alias("kind")))
     null = F.col("kind").isin("VOID", "NULL")
     counted = (items.select(*RUN, F.inline(F.concat(own, kinds))).groupBy(*RUN, "field")
                .agg(F.count("*").alias("present"), F.count_if(null).alias("nulls"),
                     F.count_if(~null & (F.col("kind") != "STRING")).alias("retyped")))
-    runs = counted.where("field is null").select(*RUN, F.col("present").alias("items"))
-    found = counted.where("field is not null")
-    standard = F.array(*[F.lit(name) for name in NOTICE_FIELDS])
-    rows = (runs.select(*RUN, F.explode(standard).alias("field")).union(found.select(*RUN, "field")).distinct()
-            .join(runs, RUN).join(found, [*RUN, "field"], "left"))
-    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    rows = rows.select(*RUN, "field", "items", count("present"), count("nulls"), count("retyped"))
+    # A run's entry without a name gives its items, and a row without counts for each standard field.
+    unnamed = F.col("field").isNull()
+    items_of_run = F.max(F.when(unnamed, F.col("present"))).over(Window.partitionBy(*RUN))
+    names = F.when(unnamed, F.array(*[F.lit(name) for name in NOTICE_FIELDS])).otherwise(F.array("field"))
+    count = lambda c: F.when(unnamed, 0).otherwise(F.col(c)).alias(c)
+    rows = (counted.where("run_kind is not null and run_ts is not null").withColumn("items", items_of_run)
+            .select(*RUN, F.explode(names).alias("field"), "items", count("present"), count("nulls"), count("retyped"))
+            .groupBy(*RUN, "field").agg(*[F.max(c).alias(c) for c in ("items", "present", "nulls", "retyped")]))
     status = (F.when(~F.col("field").isin(NOTICE_FIELDS), "new").when(F.col("present") == 0, "missing")
               .when(F.col("retyped") > 0, "retyped").when(F.col("present") < F.col("items"), "partial").otherwise("ok"))
     return rows.withColumn("status", status)

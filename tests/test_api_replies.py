@@ -83,6 +83,29 @@ def test_field_report(spark):
     assert notices.where(F.col("weight") == "4.5").count() == 1
 
 
+def test_odd_items_and_runs_in_the_field_report(spark):
+    notice = {"age": "1", "chip": {"a": 1}, "weight": None}
+    bodies = [_body({"item": [notice, {}, None, "text", 3, [notice]]}), _body({"item": notice}), _body({"item": "text"}), _body({"item": None}),
+              _body({"item": []}), _body({"item": notice}) + "{}", "[]", "null", "", None]
+    rows = [(i, "daily", RUN, "20230601", 1, RUN, 200, 1, body) for i, body in enumerate(bodies)]
+    rows += [(20, None, RUN, "20230601", 1, RUN, 200, 1, bodies[1]), (21, "daily", None, "20230601", 1, RUN, 200, 1, bodies[1])]
+    found = schema_repair.reply_items(spark.createDataFrame(rows, SCHEMA))
+    notices = schema_repair.standard_notices(found).select("run_kind", F.isnotnull("run_ts"), "age", "weight", "desertionNo").collect()
+    whole = ("1", None, None)
+    assert sorted(map(tuple, notices), key=repr) == sorted(
+        [("daily", True, *whole), ("daily", True, *whole), ("daily", True, None, None, None), (None, True, *whole), ("daily", False, *whole)], key=repr)
+    # A run without a kind or time has no report.
+    got = sorted(map(tuple, schema_repair.field_report(found).drop("run_ts").collect()))
+    fields = {"age": (2, 0, 0, "partial"), "weight": (2, 2, 0, "partial"), "chip": (2, 0, 2, "new")}
+    assert got == sorted(("daily", f, 3, *fields.get(f, (0, 0, 0, "missing"))) for f in [*NOTICE_FIELDS, "chip"])
+
+
+def test_every_reply_is_parsed_once(spark):
+    found = schema_repair.reply_items(spark.createDataFrame([], SCHEMA).repartition(2))
+    for df in (schema_repair.standard_notices(found), schema_repair.field_report(found)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_every_logged_run_reports_the_standard_fields(spark, sf_small):
     report = schema_repair.response_schema_repair(spark, sf_small)
     standard = report.where(F.col("field").isin(NOTICE_FIELDS)).groupBy("run_kind", "run_ts").count().collect()
