op13_hard_negatives: compare anchors in blocks and skip useless thresholds

Symptom: the two joins spent most of the query's time in Python, 1410 of 1647 task seconds per input GB on 51,282 vectors.
Evidence: in a profile of one shard, each anchor ran about five passes over the index, one per threshold, and each pass scored it alone; a join for negatives began far above the highest score that fits the lowest positive's window.
Fix: partial scores are added up for 16 anchors at a time over index lists that need no row lookups, negatives start at the first threshold that can fill all windows, and a shard's results become one table instead of one for every anchor.
Effect: at 0.6 GB of input CPU 195 -> 189 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4903 -> 1267 s, shuffle 1.77 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 207 -> 63 s, peak JVM execution memory of a task 514 -> 514 MB; with hot keys, at 0.6 GB of input CPU 189 -> 175 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,6 +28,8 @@ SCALE = 256
 THRESHOLDS = (0.8, 0.6, 0.45, 0.35, 0.25, 0.15, 0.05, -2.0)
 #: Dimensions in a block, vectors in a shard, and anchors that meet it at a time.
 WIDTH, SHARD, TOGETHER = 16, 8192, 2048
+#: Anchors whose partial scores are added up together.
+BLOCK = 16
 
 
 def _left(vectors: np.ndarray) -> np.ndarray:
@@ -49,56 +51,64 @@ class Index:
         self.most = (self.queries_left / lengths).max(axis=0)
 
     def lower(self, threshold: float) -> None:
-        """List, for each block, the vectors that can still reach the threshold from there on."""
+        """List, for each block, the vectors that can still reach the threshold from there on.
+
+        Vectors in a block's list are in those of all blocks before it too. So they are put in the
+        order of their last block, and every list holds the first ones.
+        """
         self.threshold = threshold
-        rows = [np.flatnonzero(self.left[:, b] * self.most[b] >= threshold * self.longest)
-                for b in range(self.left.shape[1] - 1)]
-        self.lists = [(r, np.ascontiguousarray(self.vectors[r, b * WIDTH:(b + 1) * WIDTH])) for b, r in enumerate(rows)]
-
-    def least(self, i: int) -> float:
-        """The score that every row found for query ``i`` reaches."""
-        return self.threshold * self.queries_left[i, 0] * self.longest
-
-    def above(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """(rows, exact scores) of all vectors that reach the threshold with query ``i``."""
-        query, left, least = self.queries[i], self.queries_left[i], self.least(i)
-        slack = 1e-9 * left[0] * self.longest  # for rounding in the norms
-        partial, alive = np.zeros(len(self.vectors)), np.zeros(len(self.vectors), bool)
-        alive[self.lists[0][0]] = True
-        for b, (rows, values) in enumerate(self.lists):
-            partial[rows] += values @ query[b * WIDTH:(b + 1) * WIDTH]
-            alive[rows] &= partial[rows] + self.left[rows, b + 1] * left[b + 1] >= least - slack
-        rows = np.flatnonzero(alive)
-        scores = self.vectors[rows] @ query
-        return rows[scores >= least], scores[scores >= least]
-
-
-def lowered(anchors: pd.DataFrame, held: pd.DataFrame, pick: Callable) -> Iterator[pd.DataFrame]:
-    """What ``pick`` takes from one shard for each anchor, at the first threshold at which it has enough.
+        blocks = (self.left[:, :-1] * self.most[:-1] >= threshold * self.longest).sum(axis=1)
+        self.rows = np.argsort(-blocks, kind="stable")
+        sizes = [np.count_nonzero(blocks > b) for b in range(self.left.shape[1] - 1)]
+        self.lists = [self.vectors[self.rows[:n], b * WIDTH:(b + 1) * WIDTH] for b, n in enumerate(sizes)]
+
+    def least(self, some: np.ndarray) -> np.ndarray:
+        """The scores that every row found for these queries reaches."""
+        return self.threshold * self.queries_left[some, 0] * self.longest
+
+    def above(self, some: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of some queries (rows, exact scores) of all vectors that reach the threshold with it."""
+        queries, left, least = self.queries[some], self.queries_left[some], self.least(some)
+        slack = 1e-9 * left[:, 0] * self.longest  # for rounding in the norms
+        partial, alive = np.zeros((len(self.rows), len(some))), np.zeros((len(self.rows), len(some)), bool)
+        for b, values in enumerate(self.lists):
+            partial[:len(values)] += values @ queries[:, b * WIDTH:(b + 1) * WIDTH].T
+            last = slice(len(self.lists[b + 1]) if b + 1 < len(self.lists) else 0, len(values))
+            alive[last] = partial[last] + self.left[self.rows[last], b + 1, None] * left[:, b + 1] >= least - slack
+        for query, found, lowest in zip(queries, alive.T, least, strict=True):
+            rows = self.rows[found]
+            scores = self.vectors[rows] @ query
+            yield rows[scores >= lowest], scores[scores >= lowest]
+
+
+def lowered(anchors: pd.DataFrame, held: pd.DataFrame, pick: Callable,
+            limits: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """(place of the anchor, columns) that ``pick`` takes from one shard, at the first threshold at which it has enough.
 
     ``pick`` gets the anchor, the rows found so far in order, their scores and the least score
-    found, and returns None while more are needed.
+    found, and returns None while more are needed. That is certain while the least score is over
+    the anchor's limit, so such thresholds are skipped.
     """
     if not len(anchors) or not len(held):
         return
     index = Index(np.stack(held["vector"]).astype(float), np.stack(anchors["vector"]).astype(float))
-    ids, labels = held["id"].to_numpy(), held["label"].to_numpy()
-    waiting = list(enumerate(anchors.itertuples(index=False)))
+    ids, labels, asking = held["id"].to_numpy(), held["label"].to_numpy(), list(anchors.itertuples(index=False))
+    waiting = np.arange(len(anchors))
     for threshold in THRESHOLDS:
         index.lower(threshold)
-        still = []
-        for i, anchor in waiting:
-            rows, scores = index.above(i)
-            order = np.lexsort((ids[rows], -scores))
-            rows, scores = rows[order], scores[order]
-            least = index.least(i) if threshold > 0 else -np.inf
-            taken = pick(anchor, ids[rows], labels[rows], scores, least)
-            if taken is None:
-                still.append((i, anchor))
-            else:
-                yield taken
-        waiting = still
-        if not waiting:
+        ready = (index.least(waiting) <= limits[waiting]) | (threshold <= 0)
+        still, ready = list(waiting[~ready]), waiting[ready]
+        for some in np.split(ready, range(BLOCK, len(ready), BLOCK)):
+            for i, least, (rows, scores) in zip(some, index.least(some), index.above(some), strict=True):
+                order = np.lexsort((ids[rows], -scores))
+                rows, scores = rows[order], scores[order]
+                taken = pick(asking[i], ids[rows], labels[rows], scores, least if threshold > 0 else -np.inf)
+                if taken is None:
+                    still.append(i)
+                else:
+                    yield i, taken
+        waiting = np.array(still, int)
+        if not still:
             return
 
 
@@ -106,25 +116,26 @@ def _positives(most: int) -> Callable:
     def pick(anchor, ids, labels, scores, least):
         own = np.flatnonzero((labels == anchor.label) & (ids != anchor.id))[:most]
         if len(own) == most or least == -np.inf:
-            return pd.DataFrame({"anchor_id": anchor.id, "id": ids[own], "score": scores[own].astype(np.int64)})
+            return [ids[own], scores[own].astype(np.int64)]
     return pick
 
 
 def _negatives(most: int, lowest: int, highest: int) -> Callable:
     def pick(anchor, ids, labels, scores, least):
-        other, found = labels != anchor.label, []
-        for score in np.unique(anchor.scores):
+        other, windows = labels != anchor.label, np.unique(anchor.scores)
+        found = []
+        for score in windows:
             fits = np.flatnonzero(other & (100 * scores >= lowest * score) & (100 * scores <= highest * score))[:most]
             if len(fits) < most and 100 * least > lowest * score:
                 return None
-            found.append(pd.DataFrame({"anchor_id": anchor.id, "positive_score": score, "id": ids[fits],
-                                       "score": scores[fits].astype(np.int64)}))
-        return pd.concat(found)
+            found.append(fits)
+        rows = np.concatenate(found)
+        return [np.repeat(windows, [len(fits) for fits in found]), ids[rows], scores[rows].astype(np.int64)]
     return pick
 
 
 def _joined(asking: DataFrame, rows: DataFrame, sizes, pick: Callable, schema: str) -> DataFrame:
-    """What ``pick`` takes for every anchor from every shard of ``rows``."""
+    """What ``pick`` takes for every anchor from every shard of ``rows``; ``asking`` has the anchors' limits."""
     shards, groups = -(-sizes["n"] // SHARD) or 1, -(-sizes["asking"] // TOGETHER) or 1
     spread = F.abs(F.xxhash64("id"))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -132,8 +143,14 @@ def _joined(asking: DataFrame, rows: DataFrame, sizes, pick: Callable, schema: s
     right = rows.select("id", "label", "vector", (spread % shards).cast("int").alias("s"), each(groups).alias("g"))
 
     def search(anchors: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = list(lowered(anchors, held, pick))
-        return pd.concat(found) if found else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+        names = [c.split()[0] for c in schema.split(", ")]
+        found = list(lowered(anchors, held, pick, anchors["limit"].to_numpy()))
+        if not found:
+            return pd.DataFrame(columns=names)
+        places, taken = zip(*found, strict=True)
+        columns = [np.concatenate(column) for column in zip(*taken, strict=True)]
+        of = anchors["id"].to_numpy()[np.repeat(places, [len(columns[0]) for columns in taken])]
+        return pd.DataFrame(dict(zip(names, [of, *columns], strict=True)))
 
     return left.groupBy("s", "g").cogroup(right.groupBy("s", "g")).applyInPandas(search, schema)
 
@@ -162,14 +179,17 @@ def mine(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id", vector_c
     rows = rows.where(F.size("vector") == F.lit(sizes["d"]))
     kind, asking = rows.schema["id"].dataType.simpleString(), rows.where("asks").select("id", "label", "vector")
 
-    found = _joined(asking, rows, sizes, _positives(positives), f"anchor_id {kind}, id {kind}, score long")
+    found = _joined(asking.withColumn("limit", F.lit(float("inf"))), rows, sizes,
+                    _positives(positives), f"anchor_id {kind}, id {kind}, score long")
     closest = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "id")
     chosen = keep(found.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= positives)
                   .select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "hard-negatives")
 
     scores = chosen.groupBy("anchor_id").agg(F.collect_set("positive_score").alias("scores"))
     asking = keep(asking.join(scores.withColumnRenamed("anchor_id", "id"), "id"), "hard-negatives")
-    found = _joined(asking, rows, sizes,
+    # The window of the lowest positive has no rows above this.
+    limit = F.array_min("scores") * (highest / 100)
+    found = _joined(asking.withColumn("limit", limit), rows, sizes,
                     _negatives(negatives, lowest, highest), f"anchor_id {kind}, positive_score long, id {kind}, score long")
     closest = Window.partitionBy("anchor_id", "positive_score").orderBy(F.desc("score"), "id")
     windows = found.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= negatives)

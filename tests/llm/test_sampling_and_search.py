@@ -105,6 +105,19 @@ def test_block_tables_find_every_fingerprint_within_the_radius(spark, monkeypatc
     assert {tuple(r.bits): r.n_near for r in found.collect()} == want
 
 
+def _mined(rows, anchors):
+    steps = {i: [math.floor(256 * x) for x in v] for i, _, v in rows}
+    labels, want = {i: label for i, label, _ in rows}, set()
+    for anchor in anchors:
+        scores = {i: sum(a * b for a, b in zip(steps[anchor], v, strict=True)) for i, v in steps.items() if i != anchor}
+        order = sorted(scores, key=lambda i: (-scores[i], i))
+        for positive in [i for i in order if labels[i] == labels[anchor]][:5]:
+            p = scores[positive]
+            fits = [i for i in order if labels[i] != labels[anchor] and 30 * p <= 100 * scores[i] <= 90 * p]
+            want |= {(anchor, positive, k + 1, i, p, scores[i]) for k, i in enumerate(fits[:10])}
+    return want
+
+
 @pytest.mark.parametrize("shard", [50, 8192])
 def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch, shard):
     monkeypatch.setattr(hard_negatives, "SHARD", shard)
@@ -118,15 +131,31 @@ def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch, shard):
            (904, 1, [1.0]), (None, 1, rows[1][2]), (905, 9, rows[2][2]), rows[3]]
     df = spark.createDataFrame(rows + odd, "vec_id long, label int, embedding array<double>").withColumn("rank", F.lit("clash"))
     rows.append(odd[6])
-    steps = {i: [math.floor(256 * x) for x in v] for i, _, v in rows}
-    labels, want = {i: label for i, label, _ in rows}, set()
-    for anchor in (i for i in steps if i % 9 == 0 or i == 905):
-        scores = {i: sum(a * b for a, b in zip(steps[anchor], v, strict=True)) for i, v in steps.items() if i != anchor}
-        order = sorted(scores, key=lambda i: (-scores[i], i))
-        for positive in [i for i in order if labels[i] == labels[anchor]][:5]:
-            p = scores[positive]
-            fits = [i for i in order if labels[i] != labels[anchor] and 30 * p <= 100 * scores[i] <= 90 * p]
-            want |= {(anchor, positive, k + 1, i, p, scores[i]) for k, i in enumerate(fits[:10])}
+    want = _mined(rows, [i for i, _, _ in rows if i % 9 == 0 or i == 905])
     got = [tuple(r) for r in hard_negatives.mine(df, (F.col("vec_id") % 9 == 0) | (F.col("vec_id") == 905)).collect()]
     assert len(got) == len(want) and set(got) == want
     assert hard_negatives.mine(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_positives_that_point_away_have_their_windows_too(spark):
+    rng = np.random.default_rng(8)
+    # Few rows a label, so that also far ones are positives, with scores around and below zero.
+    rows = [(f"v{i}", f"label {i % 40}", [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(160, 18)))]
+    rows[40] = ("v40", "label 0", [-x for x in rows[0][2]])
+    rows[41] = ("v41", "label 1", [0.0] * 18)
+    df = spark.createDataFrame(rows + rows[:50], "vec_id string, label string, embedding array<double>")
+    want = _mined(rows, [i for i, _, _ in rows if i != "v41"])
+    got = [tuple(r) for r in hard_negatives.mine(df, F.col("vec_id") != "v41").collect()]
+    assert len(got) == len(want) and set(got) == want and len({r[0] for r in got}) > 100
+
+
+def test_the_index_finds_all_rows_over_each_threshold():
+    rng = np.random.default_rng(9)
+    vectors, queries = (np.floor(rng.normal(size=(n, 40)) * rng.uniform(1, 300, (n, 1))) for n in (500, 20))
+    vectors[:20] = queries
+    index, some = hard_negatives.Index(vectors, queries), np.array([3, 4, 11, 19])
+    for threshold in hard_negatives.THRESHOLDS:
+        index.lower(threshold)
+        for i, least, (rows, scores) in zip(some, index.least(some), index.above(some), strict=True):
+            want = vectors @ queries[i]
+            assert sorted(rows) == list(np.flatnonzero(want >= least)) and (scores == want[rows]).all()
